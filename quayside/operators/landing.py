@@ -133,7 +133,7 @@ def approx_distinct_keys_per_batch(landed: DataFrame, rsd: float = 0.01) -> Data
 def last_landings(landed: DataFrame) -> DataFrame:
     """Rows of each batch's last landing (its greatest extract time)."""
     last = landed.groupBy(BATCH).agg(F.max(EXTRACT).alias(EXTRACT))
-    return landed.join(last, [BATCH, EXTRACT], "left_semi")
+    return landed.join(last, [BATCH, EXTRACT], "left_semi").select(*landed.columns)
 
 
 def replay_batches(landed: DataFrame, key: str = "order_id") -> DataFrame:
