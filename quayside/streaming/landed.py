@@ -52,15 +52,20 @@ def _run(writer, checkpoint: str) -> None:
 def stream_upsert(stream: DataFrame, store: TableStore, target: str, checkpoint: str, key: str = "order_id") -> DataFrame:
     """Apply landed rows to ``target`` so each key keeps its newest landed row.
 
-    The target must exist (adopt or publish it first).  Every micro-batch
-    merges its rows with the current target and publishes the result.
+    The target must exist (adopt or publish it first) and hold one row per
+    key.  Every micro-batch recomputes only the keys it touches (their
+    target rows against the arrived rows); untouched rows pass through the
+    anti join unchanged, and the result is published as a new version.
     """
     columns = store.read(target).columns
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         current = store.read(target)
-        merged = newest_per_key(current.unionByName(batch.select(*columns)), key)
-        store.publish(target, merged)
+        arrived = batch.select(*columns)
+        touched = arrived.select(key).distinct()
+        contenders = current.join(touched, key, "left_semi").select(*columns).unionByName(arrived)
+        untouched = current.join(touched, key, "left_anti").select(*columns)
+        store.publish(target, untouched.unionByName(newest_per_key(contenders, key)))
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     return store.read(target)
