@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.catalog.erp_core import SOURCE, table
+from quayside.catalog.erp_core import SOURCE, erp_lake, table
+from quayside.jobs.orchestrate import quarantine_configs
+from quayside.session import work_dir
+from quayside.sinks.tables import TableStore
 from quayside.config import control, copy_tasks
 from quayside.runlog.state import configured_table_count as _configured_table_count
 
@@ -25,8 +28,11 @@ def one_day_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per task of every valid file-copy document."""
-    return copy_tasks.shred_json_array(table(spark, data_dir, "copy_task_docs"))
+    """One typed row per task of every valid file-copy document; invalid documents are set aside."""
+    docs = table(spark, data_dir, "copy_task_docs")
+    _valid, invalid = copy_tasks.split_copy_documents(docs)
+    TableStore(spark, work_dir(spark, "copy-docs")).publish("quarantine.copy_task_docs", invalid)
+    return copy_tasks.shred_json_array(docs)
 
 
 def copy_task_trigger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +41,8 @@ def copy_task_trigger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict and first broken rule of every config."""
+    """Verdict and first broken rule of every config; failing configs go to the quarantine table."""
+    quarantine_configs(erp_lake(spark, data_dir, "config-quarantine", with_orders_target=False))
     return control.validate_configs(table(spark, data_dir, "control_config"))
 
 

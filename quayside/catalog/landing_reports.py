@@ -79,3 +79,13 @@ def orders_target_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = landing.apply_batches_after(target, landed_orders(spark, data_dir), point)
     lake.store.publish(ORDERS_TARGET, updated)
     return lake.store.read(ORDERS_TARGET)
+
+
+def orders_target_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders held by more than one row of the orders target."""
+    return landing.duplicate_target_keys(spark.read.schema(LANDED_ORDERS_DDL).parquet(f"{data_dir.rstrip('/')}/tgt_orders.parquet"))
+
+
+def days_without_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between the first and last landed orders batch with no batch landed."""
+    return landing.landing_gaps(landed_orders(spark, data_dir))

@@ -61,8 +61,13 @@ def lookup_config(config: DataFrame, source_name: str, table_name: str | None =
 
 
 def parse_config(config: DataFrame) -> DataFrame:
-    """Typed settings of every config row; NULLs for invalid configs and wrong types."""
-    doc = config_doc()
+    """Typed settings of every config row; NULLs for invalid configs and wrong types.
+
+    The JSON is parsed once per row into a variant column, and every field is
+    read from it.
+    """
+    parsed = config.select("id", is_json_object("config").alias("is_valid_json"), config_doc().alias("__doc"))
+    doc = F.col("__doc")
     fields = {
         "load_behavior": json_string(doc, [BEHAVIOR, "dataLoadingBehavior"]),
         "source_schema": json_string(doc, [SOURCE, "schema"]),
@@ -79,11 +84,7 @@ def parse_config(config: DataFrame) -> DataFrame:
         "lookback_days": json_int(doc, [BEHAVIOR, "watermarkLookbackDays"]),
         "primary_key": key_list(json_string(doc, [BEHAVIOR, "primaryKey"])),
     }
-    return config.select(
-        "id",
-        is_json_object("config").alias("is_valid_json"),
-        *[value.alias(name) for name, value in fields.items()],
-    )
+    return parsed.select("id", "is_valid_json", *[value.alias(name) for name, value in fields.items()])
 
 
 def connection_settings(config: DataFrame) -> DataFrame:

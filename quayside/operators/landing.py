@@ -163,3 +163,32 @@ def apply_batches_after(target: DataFrame, landed: DataFrame, resume_point: str
     applied = replay_batches(newer, key)
     kept = target.join(applied.select(key).distinct(), key, "left_anti")
     return kept.select(*target.columns).unionByName(applied.select(*target.columns))
+
+
+def duplicate_target_keys(target: DataFrame, key: str = "order_id") -> DataFrame:
+    """Keys held by more than one target row, with the number of different rows and batches.
+
+    A stage that held a key twice leaves it twice in the target; such keys
+    break one-row-per-key readers and are fixed by :func:`keep_latest`.
+    """
+    return (
+        target.groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(_whole_row(target)).alias("distinct_rows"),
+            F.min(BATCH).alias("first_batch"),
+            F.max(BATCH).alias("last_batch"),
+        )
+        .where(F.col("rows") > 1)
+    )
+
+
+def landing_gaps(landed: DataFrame) -> DataFrame:
+    """Calendar days between the first and last landed batch on which no batch landed.
+
+    Works on the distinct batch days (one row per day), never on the rows.
+    """
+    days = landed.select(F.to_date(parse_batch_id(BATCH)).alias("day")).where(F.col("day").isNotNull()).distinct()
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar.join(days, "day", "left_anti").select(F.col("day").alias("missing_day"))

@@ -69,11 +69,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    _fs(spark, path).delete(_path(spark, path), True)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs = _fs(spark, path)
     p = _path(spark, path)

@@ -9,6 +9,7 @@ WHERE clause, so an incremental extract never reads the whole table.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -17,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Environment-variable names accepted as password settings.
+_ENV_NAME = re.compile(r"^[A-Z][A-Z0-9_]*$")
+
 
 @dataclass(frozen=True)
 class JdbcSource:
@@ -28,14 +32,24 @@ class JdbcSource:
     driver: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def secret(self) -> str | None:
+        """The password, read from the environment variable the config names."""
+        if not self.password_env:
+            return None
+        if not _ENV_NAME.match(self.password_env):
+            # The setting is not a variable name (it may be a plaintext secret): never echo it.
+            raise ValueError("the password setting must name an environment variable")
+        value = os.environ.get(self.password_env)
+        if value is None:
+            raise KeyError(f"environment variable {self.password_env} is not set")
+        return value
+
     def reader(self, spark: SparkSession):
         r = spark.read.format("jdbc").option("url", self.url)
         if self.user:
             r = r.option("user", self.user)
-        if self.password_env:
-            secret = os.environ.get(self.password_env)
-            if secret is None:
-                raise KeyError(f"environment variable {self.password_env} is not set")
+        secret = self.secret()
+        if secret is not None:
             r = r.option("password", secret)
         if self.driver:
             r = r.option("driver", self.driver)

@@ -133,3 +133,22 @@ def test_audit_columns_are_constant(spark):
     df = spark.createDataFrame([(1,), (2,)], "k int")
     out = add_audit_columns(df, "2026-06-30-02-00-05", datetime(2026, 6, 30, 13, 3, 17)).collect()
     assert {(r.row_extract_dttm, r.batch_exec_date) for r in out} == {("2026-06-30-13-03-17", "2026-06-30-02-00-05")}
+
+
+def test_landing_gaps_lists_missing_days(spark):
+    from quayside.operators.landing import landing_gaps
+
+    df = spark.createDataFrame([("2026-01-01-02-00-00",), ("2026-01-04-02-00-00",), ("2026-01-04-03-00-00",), ("1933",)], "batch_exec_date string")
+    assert [str(r.missing_day) for r in landing_gaps(df).orderBy("missing_day").collect()] == ["2026-01-02", "2026-01-03"]
+
+
+def test_jdbc_source_never_echoes_a_plaintext_password():
+    import pytest
+
+    from quayside.sources.tables import JdbcSource
+
+    # A made-up plaintext password standing where a variable name belongs.
+    source = JdbcSource(url="jdbc:derby:memory:none", password_env="s3cr3t-Value")
+    with pytest.raises(ValueError) as err:
+        source.secret()
+    assert "s3cr3t" not in str(err.value)

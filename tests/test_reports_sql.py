@@ -68,6 +68,8 @@ CASES = [
     (lj.orders_incremental_load, "orders_incremental_load"),
     (lj.orders_table_ingest, "orders_table_ingest_log"),
     (lj.erp_core_source_ingest, "erp_core_source_outcomes"),
+    (lr.orders_target_duplicate_keys, "orders_target_duplicate_keys"),
+    (lr.days_without_landing, "days_without_landing"),
 ]
 # Reports whose ties are open: exact on data without distinct rows sharing a key's newest landing.
 NEWEST = [
