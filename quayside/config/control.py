@@ -161,19 +161,26 @@ def validate_configs(config: DataFrame) -> DataFrame:
     has_landing = known
     for k in landing_key:
         has_landing = has_landing & F.col(k).isNotNull()
-    first_of_pair = F.min("id").over(Window.partitionBy("source_name", "table_name"))
-    first_of_landing = F.min(F.when(has_landing, F.col("id"))).over(Window.partitionBy(*landing_key))
+    # Smallest id per (source, table) and per landing key: aggregations combined
+    # map-side, joined back on equality, so NULL parts match nothing and no key
+    # group is ever gathered into one task.
+    pair = ["source_name", "table_name"]
+    first_of_pair = parsed.groupBy(*pair).agg(F.min("id").alias("__first_pair"))
+    first_of_landing = (
+        parsed.where(has_landing).groupBy(*landing_key).agg(F.min("id").alias("__first_landing"))
+    )
+    checked = parsed.join(first_of_pair, pair, "left").join(first_of_landing, landing_key, "left")
     reason = (
         F.when(~F.col("is_valid_json"), F.lit("invalid_json"))
         .when(~known, F.lit("unknown_behavior"))
         .when((behavior == "incr") & _blank(F.col("watermark_column")), F.lit("missing_watermark"))
         .when((behavior == "incr") & (F.coalesce(F.size("primary_key"), F.lit(0)) == 0), F.lit("missing_key"))
-        .when(first_of_pair < F.col("id"), F.lit("duplicate_table"))
-        .when(has_landing & (first_of_landing < F.col("id")), F.lit("duplicate_landing"))
+        .when(F.col("__first_pair") < F.col("id"), F.lit("duplicate_table"))
+        .when(has_landing & (F.col("__first_landing") < F.col("id")), F.lit("duplicate_landing"))
+    )
+    return checked.select("id", "source_name", "table_name", reason.alias("reason")).select(
+        "id", "source_name", "table_name", F.col("reason").isNull().alias("is_valid"), "reason"
     )
-    return parsed.select(
-        "id", "source_name", "table_name", reason.alias("reason")
-    ).select("id", "source_name", "table_name", F.col("reason").isNull().alias("is_valid"), "reason")
 
 
 def mask_config_secrets(config: DataFrame) -> DataFrame:

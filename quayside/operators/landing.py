@@ -90,11 +90,16 @@ def landed_out_of_window(landed: DataFrame, watermark_column: str = "order_date"
 
 
 def change_classification(landed: DataFrame, key: str = "order_id") -> DataFrame:
-    """Each (key, batch) landing as 'insert' (the key's first batch) or 'update'."""
+    """Each (key, batch) landing as 'insert' (the key's first batch) or 'update'.
+
+    The first batch per key is an aggregate combined map-side and joined back,
+    so a key landing in many batches is never gathered into one task.
+    """
     pairs = landed.select(key, BATCH).distinct()
-    first = F.min(BATCH).over(Window.partitionBy(key))
-    return pairs.select(
-        key, BATCH, F.when(F.col(BATCH) == first, F.lit("insert")).otherwise(F.lit("update")).alias("change_type")
+    first = landed.groupBy(key).agg(F.min(BATCH).alias("__first"))
+    return pairs.join(first, key, "inner").select(
+        key, BATCH,
+        F.when(F.col(BATCH) == F.col("__first"), F.lit("insert")).otherwise(F.lit("update")).alias("change_type"),
     )
 
 
@@ -141,11 +146,12 @@ def replay_batches(landed: DataFrame, key: str = "order_id") -> DataFrame:
 
     Sequential upserts leave, for each key, the rows of the last batch that
     holds it, exact repeats kept.  That closed form is computed in one pass
-    (a key window), so the result is the same however a run is interrupted.
+    (the newest batch per key, aggregated map-side and semi-joined back), so
+    the result is the same however a run is interrupted.
     """
     rows = last_landings(landed)
-    newest = F.max(BATCH).over(Window.partitionBy(key))
-    return rows.withColumn("__newest", newest).where(F.col(BATCH) == F.col("__newest")).drop("__newest")
+    newest = rows.groupBy(key).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(newest, [key, BATCH], "left_semi").select(*landed.columns)
 
 
 def resume_point(target: DataFrame):
