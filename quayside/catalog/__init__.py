@@ -12,8 +12,8 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
-    """Text of the reference SQL file ``<name>.sql`` kept beside these reports.
+def report_sql(name: str) -> str:
+    """Text of the check SQL file ``<name>.sql`` kept beside these reports.
 
     Each file states, in plain SQL over the data set's tables (as views under
     their own names), what one report returns; tests compare the two.

@@ -9,7 +9,7 @@ from quayside.functions.json_text import is_json_array, is_json_document, is_jso
 
 
 def _strict_json(text):
-    """Python's reference answer: one RFC 8259 object or array, no repeated key."""
+    """Python strict parser answer: one RFC 8259 object or array, no repeated key."""
     if text is None:
         return False
 
@@ -40,7 +40,7 @@ SAMPLES = [
 ]
 
 
-def test_json_validity_matches_reference_on_edge_cases(spark):
+def test_json_validity_matches_strict_parser_on_edge_cases(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(SAMPLES)], "i int, s string")
     got = {r.i: r.v for r in df.select("i", is_json_document("s").alias("v")).collect()}
     for i, s in enumerate(SAMPLES):

@@ -1,4 +1,4 @@
-"""Each report and job against the reference SQL kept beside it."""
+"""Each report and job against the check SQL kept beside it."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from quayside.catalog import (
     landing_reports as lr,
     load_jobs as lj,
     merge_reports as mr,
-    reference_sql,
+    report_sql,
     runlog_reports as rr,
     source_reports as sr,
 )
@@ -86,14 +86,14 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("report,sql", CASES + NEWEST, ids=[s for _, s in CASES + NEWEST])
-def test_report_matches_reference_sql(spark, small_dir, con, report, sql):
-    assert_same_as_sql(report(spark, small_dir), con, reference_sql(sql))
+def test_report_matches_report_sql(spark, small_dir, con, report, sql):
+    assert_same_as_sql(report(spark, small_dir), con, report_sql(sql))
 
 
 @pytest.mark.parametrize("report,sql", CASES, ids=[s for _, s in CASES])
-def test_report_matches_reference_sql_on_odd_rows(spark, data_root, report, sql):
+def test_report_matches_report_sql_on_odd_rows(spark, data_root, report, sql):
     odd = str(data_root / "odd")
-    assert_same_as_sql(report(spark, odd), duck(odd), reference_sql(sql))
+    assert_same_as_sql(report(spark, odd), duck(odd), report_sql(sql))
 
 
 @pytest.mark.parametrize("report", [r for r, _ in NEWEST])
