@@ -60,13 +60,27 @@ def lookup_config(config: DataFrame, source_name: str, table_name: str | None =
     return config.where(cond)
 
 
-def parse_config(config: DataFrame) -> DataFrame:
-    """Typed settings of every config row; NULLs for invalid configs and wrong types.
-
-    The JSON is parsed once per row into a variant column, and every field is
-    read from it.
+PARSED_COLUMNS = [
+    "id", "is_valid_json", "load_behavior", "source_schema", "source_table", "source_database",
+    "file_system", "directory", "file_name", "partition_col", "target_schema", "target_table",
+    "stage_schema", "watermark_column", "lookback_days", "primary_key",
+]
+CONNECTION_COLUMNS = [
+    "url", "username", "password_setting", "reader_query", "partition_option",
+    "partition_column", "partition_lower", "partition_upper",
+]
+
+
+def config_settings(config: DataFrame) -> DataFrame:
+    """Every typed setting of each config row, read from one parse of its JSON.
+
+    Keeps ``source_name`` and ``table_name``; the secret itself is never read,
+    only the password setting (an environment-variable name).
     """
-    parsed = config.select("id", is_json_object("config").alias("is_valid_json"), config_doc().alias("__doc"))
+    parsed = config.select(
+        "id", "source_name", "table_name",
+        is_json_object("config").alias("is_valid_json"), config_doc().alias("__doc"),
+    )
     doc = F.col("__doc")
     fields = {
         "load_behavior": json_string(doc, [BEHAVIOR, "dataLoadingBehavior"]),
@@ -83,24 +97,28 @@ def parse_config(config: DataFrame) -> DataFrame:
         "watermark_column": json_string(doc, [BEHAVIOR, "watermarkColumnName"]),
         "lookback_days": json_int(doc, [BEHAVIOR, "watermarkLookbackDays"]),
         "primary_key": key_list(json_string(doc, [BEHAVIOR, "primaryKey"])),
+        "url": json_string(doc, [SOURCE, "url"]),
+        "username": json_string(doc, [SOURCE, "username"]),
+        "password_setting": json_string(doc, [SOURCE, "password"]),
+        "reader_query": json_string(doc, [COPY_SOURCE, "sqlReaderQuery"]),
+        "partition_option": json_string(doc, [COPY_SOURCE, "partitionOption"]),
+        "partition_column": json_string(doc, [COPY_SOURCE, "partitionColumnName"]),
+        "partition_lower": json_string(doc, [COPY_SOURCE, "partitionLowerBound"]),
+        "partition_upper": json_string(doc, [COPY_SOURCE, "partitionUpperBound"]),
     }
-    return parsed.select("id", "is_valid_json", *[value.alias(name) for name, value in fields.items()])
+    return parsed.select(
+        "id", "source_name", "table_name", "is_valid_json", *[v.alias(k) for k, v in fields.items()]
+    )
+
+
+def parse_config(config: DataFrame) -> DataFrame:
+    """Typed settings of every config row; NULLs for invalid configs and wrong types."""
+    return config_settings(config).select(*PARSED_COLUMNS)
 
 
 def connection_settings(config: DataFrame) -> DataFrame:
     """Source connection and read settings of valid configs (secrets are not read)."""
-    doc = config_doc()
-    return config.select(
-        "id",
-        json_string(doc, [SOURCE, "url"]).alias("url"),
-        json_string(doc, [SOURCE, "username"]).alias("username"),
-        json_string(doc, [SOURCE, "password"]).alias("password_setting"),
-        json_string(doc, [COPY_SOURCE, "sqlReaderQuery"]).alias("reader_query"),
-        json_string(doc, [COPY_SOURCE, "partitionOption"]).alias("partition_option"),
-        json_string(doc, [COPY_SOURCE, "partitionColumnName"]).alias("partition_column"),
-        json_string(doc, [COPY_SOURCE, "partitionLowerBound"]).alias("partition_lower"),
-        json_string(doc, [COPY_SOURCE, "partitionUpperBound"]).alias("partition_upper"),
-    )
+    return config_settings(config).select("id", *CONNECTION_COLUMNS)
 
 
 def config_key_columns(config: DataFrame) -> DataFrame:
@@ -145,8 +163,8 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def validate_configs(config: DataFrame) -> DataFrame:
-    """Verdict per config row and the first rule it breaks.
+def checked_configs(config: DataFrame) -> DataFrame:
+    """:func:`config_settings` plus ``reason``, the first rule the config breaks (NULL when valid).
 
     Rules in order: ``invalid_json``, ``unknown_behavior`` (not exactly full
     or incr), ``missing_watermark`` and ``missing_key`` (incr only),
@@ -154,7 +172,7 @@ def validate_configs(config: DataFrame) -> DataFrame:
     ``duplicate_landing`` (a smaller id passing the first two rules lands on
     the same file).
     """
-    parsed = parse_config(config).join(config.select("id", "source_name", "table_name"), "id")
+    parsed = config_settings(config)
     behavior = F.col("load_behavior")
     known = F.col("is_valid_json") & behavior.isin(*LOAD_BEHAVIORS)
     landing_key = ["file_system", "directory", "file_name", "source_schema", "source_table"]
@@ -178,7 +196,12 @@ def validate_configs(config: DataFrame) -> DataFrame:
         .when(F.col("__first_pair") < F.col("id"), F.lit("duplicate_table"))
         .when(has_landing & (F.col("__first_landing") < F.col("id")), F.lit("duplicate_landing"))
     )
-    return checked.select("id", "source_name", "table_name", reason.alias("reason")).select(
+    return checked.withColumn("reason", reason).drop("__first_pair", "__first_landing")
+
+
+def validate_configs(config: DataFrame) -> DataFrame:
+    """Verdict per config row and the first rule it breaks (see :func:`checked_configs`)."""
+    return checked_configs(config).select(
         "id", "source_name", "table_name", F.col("reason").isNull().alias("is_valid"), "reason"
     )
 
