@@ -40,6 +40,8 @@ ORDERS_SINK_TYPES = {
     "freight": "decimal(10,2)",
 }
 ORDERS_TARGET = "dest_sales.orders"
+# Buckets of incremental targets: each holds about 1/16 of a target, one task per bucket.
+TARGET_BUCKETS = 16
 ORDER_DETAILS_TARGET = "dest_sales.order_details"
 PROJECTS_TARGET = "dest_ops.projects"
 
@@ -61,9 +63,12 @@ def source_files(data_dir: str) -> FileSource:
 
 
 def erp_lake(spark: SparkSession, data_dir: str, purpose: str, with_orders_target: bool = True) -> Lake:
-    """A fresh lake whose control tables (and orders target) are the data set's own."""
+    """A fresh lake whose control tables (and orders target) are the data set's own.
+
+    Incremental targets are kept bucketed by key (``TARGET_BUCKETS``).
+    """
     d = data_dir.rstrip("/")
-    lake = Lake.at(spark, work_dir(spark, purpose), {SOURCE: source_files(d)})
+    lake = Lake.at(spark, work_dir(spark, purpose), {SOURCE: source_files(d)}, target_buckets=TARGET_BUCKETS)
     lake.store.adopt(CONFIG_TABLE, f"{d}/control_config.parquet")
     lake.store.adopt(LOG_TABLE, f"{d}/run_log.parquet")
     if with_orders_target:

@@ -16,7 +16,11 @@ LOG_TABLE = "control.run_log"
 
 @dataclass
 class Lake:
-    """Sources by source name, the landing zone and the versioned table store."""
+    """Sources by source name, the landing zone and the versioned table store.
+
+    ``target_buckets`` stores incremental targets bucketed by their key into
+    that many buckets, so each upsert joins the target without shuffling it.
+    """
 
     spark: SparkSession
     store: TableStore
@@ -24,11 +28,21 @@ class Lake:
     sources: Mapping[str, FileSource | JdbcSource] = field(default_factory=dict)
     config_table: str = CONFIG_TABLE
     log_table: str = LOG_TABLE
+    target_buckets: int | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, sources: Mapping[str, FileSource | JdbcSource] | None = None) -> "Lake":
+    def at(
+        cls,
+        spark: SparkSession,
+        root: str,
+        sources: Mapping[str, FileSource | JdbcSource] | None = None,
+        target_buckets: int | None = None,
+    ) -> "Lake":
         root = root.rstrip("/")
-        return cls(spark, TableStore(spark, f"{root}/tables"), LandingZone(f"{root}/landing"), dict(sources or {}))
+        return cls(
+            spark, TableStore(spark, f"{root}/tables"), LandingZone(f"{root}/landing"), dict(sources or {}),
+            target_buckets=target_buckets,
+        )
 
     def config(self) -> DataFrame:
         return self.store.read(self.config_table)

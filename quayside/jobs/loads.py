@@ -18,7 +18,7 @@ from quayside.operators.audit import add_audit_columns
 from quayside.operators.merge import upsert
 from quayside.operators.schema import align_to_target
 from quayside.operators.watermark import incremental_extract
-from quayside.sinks.tables import land_batch
+from quayside.sinks.tables import bucketed_input, land_batch
 from quayside.sources.tables import read_landed_batch, scan_partitioned, scan_query, scan_table
 
 
@@ -157,12 +157,18 @@ def incremental_load(
     extract = add_audit_columns(delta, batch_id, extract_time or _now())
     landed_at = land_batch(extract, batch_dir(lake, spec, batch_id))
     stage = read_landed_batch(lake.spark, landed_at)
+    keys = list(spec.primary_key)
+    bucket_by = (lake.target_buckets, keys) if lake.target_buckets else None
     if rebuild:
-        lake.store.publish(spec.target_name, stage)
+        lake.store.publish(spec.target_name, bucketed_input(stage, bucket_by), bucket_by=bucket_by)
     else:
         target = lake.store.read(spec.target_name)
-        merged = upsert(target, align_to_target(stage, target.schema), list(spec.primary_key))
-        lake.store.publish(spec.target_name, merged)
+        aligned = bucketed_input(align_to_target(stage, target.schema), bucket_by)
+        merged = upsert(target, aligned, keys)
+        if bucket_by is not None and lake.store.bucket_spec(spec.target_name) != bucket_by:
+            # First write of this layout: the old target arrives unbucketed.
+            merged = bucketed_input(merged, bucket_by)
+        lake.store.publish(spec.target_name, merged, bucket_by=bucket_by)
     return lake.store.read(spec.target_name)
 
 

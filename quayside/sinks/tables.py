@@ -6,10 +6,15 @@ current version.  Writing a new version while reading the current one is
 safe (the job may read its own target), a failed write leaves the previous
 target whole, and an existing Parquet dataset can be adopted as the first
 version without copying it.
+
+A version may be bucketed by key (``bucket_by``).  Reading it then gives a
+DataFrame already hash-partitioned by that key, so a join on the key (the
+upsert's anti join) shuffles only the other side, never the target.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -37,39 +42,103 @@ class TableStore:
     def pointer(self, name: str) -> str:
         return f"{self.folder(name)}/{POINTER}"
 
-    def location(self, name: str) -> str | None:
+    def _pointer_value(self, name: str) -> dict | None:
         text = fs.read_text(self.spark, self.pointer(name))
-        return text.strip() if text else None
+        if not text or not text.strip():
+            return None
+        text = text.strip()
+        return json.loads(text) if text.startswith("{") else {"path": text}
+
+    def location(self, name: str) -> str | None:
+        value = self._pointer_value(name)
+        return value["path"] if value else None
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        where = self.location(name)
-        if where is None:
+        value = self._pointer_value(name)
+        if value is None:
             raise FileNotFoundError(f"table {name!r} does not exist")
-        return self.spark.read.parquet(where)
+        if "buckets" not in value:
+            return self.spark.read.parquet(value["path"])
+        return self._read_bucketed(value["path"], value["buckets"], value["bucket_columns"])
+
+    def _read_bucketed(self, path: str, buckets: int, columns: list[str]) -> DataFrame:
+        # The bucket layout is known only to the catalog: describe the version
+        # as an external table for as long as it takes to resolve it.
+        schema = self.spark.read.parquet(path).schema.toDDL()
+        alias = f"quayside_read_{uuid.uuid4().hex}"
+        cols = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(
+            f"CREATE TABLE `{alias}` ({schema}) USING parquet "
+            f"CLUSTERED BY ({cols}) INTO {int(buckets)} BUCKETS LOCATION '{path}'"
+        )
+        try:
+            return self.spark.table(alias)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{alias}`")
+
+    def bucket_spec(self, name: str) -> tuple[int, list[str]] | None:
+        """(buckets, key columns) of the current version, or None when it is not bucketed."""
+        value = self._pointer_value(name)
+        if not value or "buckets" not in value:
+            return None
+        return int(value["buckets"]), list(value["bucket_columns"])
+
+    def _switch(self, name: str, value: dict) -> None:
+        text = value["path"] if set(value) == {"path"} else json.dumps(value)
+        fs.write_text_atomically(self.spark, self.pointer(name), text, f".{POINTER}-{uuid.uuid4().hex}")
 
     def adopt(self, name: str, path: str) -> None:
         """Make an existing Parquet dataset the current version of ``name`` (no copy)."""
         fs.mkdirs(self.spark, self.folder(name))
-        fs.write_text_atomically(self.spark, self.pointer(name), path, f".{POINTER}-{uuid.uuid4().hex}")
-
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        self._switch(name, {"path": path})
+
+    def publish(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        bucket_by: tuple[int, list[str]] | None = None,
+    ) -> str:
         """Write ``df`` as a new version, then switch the pointer to it in one step.
 
-        Returns the version folder.  The old version is left for readers
-        still using it.
+        ``bucket_by`` = (buckets, key columns) writes the version bucketed by
+        key; rows should arrive hash-partitioned by the same key into the same
+        number of partitions (as :func:`bucketed_input` arranges) so each task
+        writes one file per bucket.  Returns the version folder.  The old
+        version is left for readers still using it.
         """
         version = f"{self.folder(name)}/v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        if bucket_by is None:
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(version)
+            self._switch(name, {"path": version})
+            return version
+        buckets, columns = int(bucket_by[0]), list(bucket_by[1])
+        alias = f"quayside_write_{uuid.uuid4().hex}"
+        writer = df.write.format("parquet").option("path", version).bucketBy(buckets, *columns)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
-        fs.write_text_atomically(self.spark, self.pointer(name), version, f".{POINTER}-{uuid.uuid4().hex}")
+        try:
+            writer.saveAsTable(alias)
+        finally:
+            # An external table: dropping its catalog entry keeps the files.
+            self.spark.sql(f"DROP TABLE IF EXISTS `{alias}`")
+        self._switch(name, {"path": version, "buckets": buckets, "bucket_columns": columns})
         return version
 
 
+def bucketed_input(df: DataFrame, bucket_by: tuple[int, list[str]] | None) -> DataFrame:
+    """Hash-partition rows by the bucket key into the bucket count (no-op without buckets)."""
+    if bucket_by is None:
+        return df
+    return df.repartition(int(bucket_by[0]), *bucket_by[1])
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """Landed batches: ``{root}/{fileSystem}/{directory}/{schema}/{table}/{partitionColName}={batch}/``."""
