@@ -85,7 +85,9 @@ def orders_stream_upserted(spark: SparkSession, data_dir: str) -> DataFrame:
     start = streams.newest_per_key(lake.store.read(ORDERS_TARGET))
     lake.store.publish(ORDERS_TARGET, start)
     checkpoint = f"{lake.store.root}/_checkpoints/orders-upsert"
-    return streams.stream_upsert(_landed_stream(spark, data_dir), lake.store, ORDERS_TARGET, checkpoint)
+    return streams.stream_upsert(
+        _landed_stream(spark, data_dir), lake.store, ORDERS_TARGET, checkpoint, buckets=lake.target_buckets
+    )
 
 
 def newest_orders_streamed(spark: SparkSession, data_dir: str) -> DataFrame:

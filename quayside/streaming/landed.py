@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sinks.tables import TableStore
+from quayside.sinks.tables import TableStore, bucketed_input
 
 BATCH = "batch_exec_date"
 EXTRACT = "row_extract_dttm"
@@ -49,23 +49,31 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def stream_upsert(stream: DataFrame, store: TableStore, target: str, checkpoint: str, key: str = "order_id") -> DataFrame:
+def stream_upsert(
+    stream: DataFrame, store: TableStore, target: str, checkpoint: str, key: str = "order_id", buckets: int | None = None
+) -> DataFrame:
     """Apply landed rows to ``target`` so each key keeps its newest landed row.
 
     The target must exist (adopt or publish it first) and hold one row per
-    key.  Every micro-batch recomputes only the keys it touches (their
+    key.  With ``buckets`` the target is kept bucketed by key, so the joins
+    against it shuffle only the micro-batch.  Every micro-batch recomputes only the keys it touches (their
     target rows against the arrived rows); untouched rows pass through the
     anti join unchanged, and the result is published as a new version.
     """
     columns = store.read(target).columns
 
+    bucket_by = (buckets, [key]) if buckets else None
+
     def apply(batch: DataFrame, _epoch: int) -> None:
         current = store.read(target)
         arrived = batch.select(*columns)
         touched = arrived.select(key).distinct()
         contenders = current.join(touched, key, "left_semi").select(*columns).unionByName(arrived)
         untouched = current.join(touched, key, "left_anti").select(*columns)
-        store.publish(target, untouched.unionByName(newest_per_key(contenders, key)))
+        if bucket_by is not None and store.bucket_spec(target) != bucket_by:
+            untouched = bucketed_input(untouched, bucket_by)
+        merged = untouched.unionByName(bucketed_input(newest_per_key(contenders, key), bucket_by))
+        store.publish(target, merged, bucket_by=bucket_by)
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     return store.read(target)
