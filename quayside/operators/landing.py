@@ -21,21 +21,54 @@ def _whole_row(df: DataFrame):
     return F.struct(*[F.col(c) for c in df.columns])
 
 
+def _landing_keys(key: str) -> list[str]:
+    return [BATCH, EXTRACT, key]
+
+
+def _rows_of_repeated_keys(landed: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """Landed rows whose (batch, landing, key) is in ``repeated`` (a small, pre-aggregated set)."""
+    return landed.join(repeated.select(*_landing_keys(key)), _landing_keys(key), "left_semi")
+
+
 def landed_batch_profile(landed: DataFrame, watermark_column: str = "order_date", key: str = "order_id") -> DataFrame:
     """Per batch: rows, distinct keys, landings, repeated rows, NULL watermarks and range.
 
-    Exact repeats are counted by first grouping whole rows (a map-side
-    combine), so the per-batch step sees each distinct row once with its count.
+    Exact repeats share their (batch, landing, key), so the rows are first
+    reduced to one per (batch, landing, key) over those narrow columns; whole
+    rows are compared only for the keys held more than once.  No wide row is
+    shuffled except those few.
     """
-    rows = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return rows.groupBy(BATCH).agg(
+    per_key = landed.groupBy(*_landing_keys(key)).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count_if(F.col(watermark_column).isNull()).alias("__nulls"),
+        F.min(watermark_column).alias("__min"),
+        F.max(watermark_column).alias("__max"),
+    )
+    repeated_keys = per_key.where(F.col("__n") >= 2)
+    repeats = (
+        _rows_of_repeated_keys(landed, repeated_keys, key)
+        .groupBy(*landed.columns)
+        .agg(F.count(F.lit(1)).alias("__copies"))
+        .groupBy(BATCH)
+        .agg(F.sum(F.col("__copies") - 1).alias("__repeated"))
+    )
+    profile = per_key.groupBy(BATCH).agg(
         F.sum("__n").alias("row_count"),
         F.count_distinct(key).alias("distinct_orders"),
         F.count_distinct(EXTRACT).alias("landings"),
-        (F.sum("__n") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.coalesce(F.sum(F.when(F.col(watermark_column).isNull(), F.col("__n"))), F.lit(0)).alias("null_order_dates"),
-        F.min(watermark_column).alias("min_order_date"),
-        F.max(watermark_column).alias("max_order_date"),
+        F.sum("__nulls").alias("null_order_dates"),
+        F.min("__min").alias("min_order_date"),
+        F.max("__max").alias("max_order_date"),
+    )
+    return profile.join(repeats, BATCH, "left").select(
+        BATCH,
+        F.col("row_count").cast("bigint").alias("row_count"),
+        "distinct_orders",
+        "landings",
+        F.coalesce(F.col("__repeated"), F.lit(0)).cast("bigint").alias("repeated_rows"),
+        F.col("null_order_dates").cast("bigint").alias("null_order_dates"),
+        "min_order_date",
+        "max_order_date",
     )
 
 
@@ -43,16 +76,18 @@ def stage_duplicate_keys(landed: DataFrame, key: str = "order_id") -> DataFrame:
     """Keys held by two or more rows of one landing (batch id, extract time).
 
     A plain upsert would insert such a key twice.  ``distinct_rows`` counts
-    the different whole rows among them.
+    the different whole rows among them; whole rows are compared only for
+    these keys.
     """
-    return (
-        landed.groupBy(BATCH, EXTRACT, key)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(_whole_row(landed)).alias("distinct_rows"),
-        )
-        .where(F.col("rows") >= 2)
+    counts = (
+        landed.groupBy(*_landing_keys(key)).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    )
+    variants = (
+        _rows_of_repeated_keys(landed, counts, key)
+        .groupBy(*_landing_keys(key))
+        .agg(F.count_distinct(_whole_row(landed)).alias("distinct_rows"))
     )
+    return counts.join(variants, _landing_keys(key), "inner").select(*_landing_keys(key), "rows", "distinct_rows")
 
 
 def batch_windows(landed: DataFrame) -> DataFrame:
