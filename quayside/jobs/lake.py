@@ -20,6 +20,9 @@ class Lake:
 
     ``target_buckets`` stores incremental targets bucketed by their key into
     that many buckets, so each upsert joins the target without shuffling it.
+    ``jdbc_url_template`` turns a config's ``url`` (a host) and ``database``
+    into a JDBC URL for sources not registered by name, for example
+    ``"jdbc:sqlserver://{url};databaseName={database}"``.
     """
 
     spark: SparkSession
@@ -29,6 +32,7 @@ class Lake:
     config_table: str = CONFIG_TABLE
     log_table: str = LOG_TABLE
     target_buckets: int | None = None
+    jdbc_url_template: str = "{url}"
 
     @classmethod
     def at(
@@ -55,5 +59,6 @@ class Lake:
         if source_name in self.sources:
             return self.sources[source_name]
         if settings is not None and settings["url"]:
-            return JdbcSource(url=settings["url"], user=settings["username"], password_env=settings["password_setting"])
+            url = self.jdbc_url_template.format(url=settings["url"], database=settings["source_database"] or "")
+            return JdbcSource(url=url, user=settings["username"], password_env=settings["password_setting"])
         raise KeyError(f"no connection for source {source_name!r}")
