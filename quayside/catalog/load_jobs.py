@@ -94,12 +94,16 @@ def newest_orders_streamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest landed row of every order, maintained from the landing stream."""
     lake = erp_lake(spark, data_dir, "stream-latest", with_orders_target=False)
     checkpoint = f"{lake.store.root}/_checkpoints/orders-latest"
-    return streams.stream_keep_latest(_landed_stream(spark, data_dir), lake.store, "views.orders_latest", checkpoint)
+    return streams.stream_keep_latest(
+        _landed_stream(spark, data_dir), lake.store, "views.orders_latest", checkpoint, buckets=lake.target_buckets
+    )
 
 
 def batch_counts_streamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct orders of every landed batch, counted from the landing stream."""
     lake = erp_lake(spark, data_dir, "stream-counts", with_orders_target=False)
     checkpoint = f"{lake.store.root}/_checkpoints/batch-counts"
-    return streams.stream_batch_counts(_landed_stream(spark, data_dir), lake.store, "views.batch_order_counts", checkpoint)
+    return streams.stream_batch_counts(
+        _landed_stream(spark, data_dir), lake.store, "views.batch_order_counts", checkpoint, buckets=lake.target_buckets
+    )
 

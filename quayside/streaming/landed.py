@@ -79,7 +79,21 @@ def stream_upsert(
     return store.read(target)
 
 
-def stream_keep_latest(stream: DataFrame, store: TableStore, result: str, checkpoint: str, key: str = "order_id") -> DataFrame:
+def _merge_by_keys(store: TableStore, result: str, updates: DataFrame, keys: list[str], buckets: int | None) -> None:
+    """Replace the result rows of the updated keys and publish (bucketed by the keys when asked)."""
+    bucket_by = (buckets, keys) if buckets else None
+    updates = bucketed_input(updates, bucket_by)
+    if store.exists(result):
+        kept = store.read(result).join(updates.select(*keys), keys, "left_anti").select(*updates.columns)
+        if bucket_by is not None and store.bucket_spec(result) != bucket_by:
+            kept = bucketed_input(kept, bucket_by)
+        updates = kept.unionByName(updates)
+    store.publish(result, updates, bucket_by=bucket_by)
+
+
+def stream_keep_latest(
+    stream: DataFrame, store: TableStore, result: str, checkpoint: str, key: str = "order_id", buckets: int | None = None
+) -> DataFrame:
     """Maintain the newest landed row of every key in ``result``.
 
     The streaming aggregation keeps, per key, only the newest row in its
@@ -90,18 +104,15 @@ def stream_keep_latest(stream: DataFrame, store: TableStore, result: str, checkp
     newest = stream.groupBy(key).agg(_newest_struct(columns, key).alias("__r"))
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        updates = batch.select(key, "__r.*").select(*columns)
-        if store.exists(result):
-            current = store.read(result)
-            kept = current.join(updates.select(key), key, "left_anti")
-            updates = kept.unionByName(updates)
-        store.publish(result, updates)
+        _merge_by_keys(store, result, batch.select(key, "__r.*").select(*columns), [key], buckets)
 
     _run(newest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return store.read(result)
 
 
-def stream_batch_counts(stream: DataFrame, store: TableStore, result: str, checkpoint: str, key: str = "order_id") -> DataFrame:
+def stream_batch_counts(
+    stream: DataFrame, store: TableStore, result: str, checkpoint: str, key: str = "order_id", buckets: int | None = None
+) -> DataFrame:
     """Rows and distinct keys of every landed batch, kept up to date from the stream.
 
     The streaming state holds a row count per (batch, key); each micro-batch
@@ -111,11 +122,7 @@ def stream_batch_counts(stream: DataFrame, store: TableStore, result: str, check
     counts = stream.groupBy(BATCH, key).agg(F.count(F.lit(1)).alias("rows"))
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        updates = batch.select(BATCH, key, "rows")
-        if store.exists(result):
-            current = store.read(result)
-            updates = current.join(updates.select(BATCH, key), [BATCH, key], "left_anti").unionByName(updates)
-        store.publish(result, updates)
+        _merge_by_keys(store, result, batch.select(BATCH, key, "rows"), [BATCH, key], buckets)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return store.read(result).groupBy(BATCH).agg(
