@@ -37,6 +37,8 @@ SAMPLES = [
     '{"a":+1}', '{"a":1}\n', "\t[ ]\r\n", '{"a":true,"b":null}', '{"a":Infinity}', '{"a":"\\x"}',
     "[1 2]", '{"a":1 "b":2}', '"str"', "null", '{"a":1}}', "[[1]]]", '{"A":1,"a":2}', '{"":1}',
     '\xa0{"a":1}', "{},0],[", '{"a":[1,{"b":2}]}', "[]", "{}", "[{}]", '{"a":"]"}', '{"a":"},{"}',
+    '{"a":1,"\\u0061":2}', '{"a":1e400}', '\ufeff{"a":1}', '{"a":"\\ud800"}', "[" * 600 + "]" * 600,
+    '{"a":-}', '{"a":1.}', '{"a":1e}', '{"a":tru}', '{"a":"\x1f"}', '{"a" :1 }', "[\xa0]",
 ]
 
 
