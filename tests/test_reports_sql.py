@@ -101,3 +101,19 @@ def test_newest_row_reports_keep_one_row_per_order(spark, data_root, report):
     odd = str(data_root / "odd")
     out = report(spark, odd)
     assert out.count() == out.select("order_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_reach_is_within_five_percent(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    data = str(data_root / folder)
+    approx = {r.batch_exec_date: (r.approx_orders, r.approx_customers) for r in lr.approx_batch_reach(spark, data).collect()}
+    exact = lr.landed_orders(spark, data).groupBy("batch_exec_date").agg(
+        F.count_distinct("order_id").alias("o"), F.count_distinct("customer_code").alias("c"))
+    rows = exact.collect()
+    assert len(rows) == len(approx)
+    for r in rows:
+        a_orders, a_customers = approx[r.batch_exec_date]
+        assert abs(a_orders - r.o) <= 0.05 * r.o
+        assert abs(a_customers - r.c) <= 0.05 * r.c
