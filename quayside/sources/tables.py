@@ -165,7 +165,10 @@ def scan_partitioned(
     JDBC uses Spark's ``partitionColumn``/``lowerBound``/``upperBound``/
     ``numPartitions``, one query and one task per range.  For files each
     range is its own scan with the range predicate pushed into the reader
-    (row groups outside it are skipped), and the ranges are unioned.
+    (row groups outside it are skipped), and the ranges are unioned; on files
+    sorted or clustered by the column each row group is read once, while on
+    unclustered files every range reads the column's statistics and values
+    again, so a plain :func:`scan_table` is cheaper there.
     """
     if isinstance(source, JdbcSource):
         return (
