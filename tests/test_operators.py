@@ -152,3 +152,28 @@ def test_jdbc_source_never_echoes_a_plaintext_password():
     with pytest.raises(ValueError) as err:
         source.secret()
     assert "s3cr3t" not in str(err.value)
+
+
+def test_hot_key_holding_a_third_of_the_rows(spark):
+    """One key with a third of all rows: results stay whole and exact."""
+    from quayside.operators.landing import change_classification, replay_batches
+
+    n = 30000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("order_id"),
+        F.format_string("2026-01-%02d-02-00-00", (F.col("id") % 28 + 1).cast("int")).alias("batch_exec_date"),
+        F.lit("2026-01-01-02-00-01").alias("row_extract_dttm"),
+        (F.col("id") % 5).alias("v"),
+    )
+    newest = keep_latest(rows, "order_id", [F.col("batch_exec_date").desc()])
+    assert newest.count() == rows.select("order_id").distinct().count()
+    hot = newest.where("order_id = 0").first()
+    assert hot.batch_exec_date == "2026-01-28-02-00-00"
+    replayed = replay_batches(rows)
+    assert replayed.where("order_id = 0").count() == rows.where("order_id = 0 and batch_exec_date = '2026-01-28-02-00-00'").count()
+    classes = change_classification(rows).where("order_id = 0")
+    assert classes.count() == 28 and classes.where("change_type = 'insert'").count() == 1
+    target = spark.createDataFrame([(0, "t"), (1, "t"), (3, "t")], "order_id long, v string")
+    stage = rows.select("order_id", F.col("v").cast("string").alias("v"))
+    merged = upsert(target, stage, ["order_id"])
+    assert merged.count() == stage.count() + 1
