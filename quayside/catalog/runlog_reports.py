@@ -113,3 +113,8 @@ def log_without_old_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log without 'Failed' rows of batches before June 2026."""
     cond = (F.col("status") == "Failed") & (F.col("exec_date") < F.lit("2026-06-01"))
     return delete_where(_log(spark, data_dir), cond)
+
+
+def days_without_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each source's first and last batch on which it ran no batch."""
+    return health.source_batch_gaps(_log(spark, data_dir))

@@ -87,3 +87,22 @@ def orphan_log_entries(log: DataFrame, config: DataFrame) -> DataFrame:
     """Logged (source, table) pairs with no config row, and their last batch."""
     logged = log.groupBy(*PAIR).agg(F.max("exec_date").alias("last_exec_date"))
     return logged.join(config.select(*PAIR).distinct(), PAIR, "left_anti")
+
+
+def source_batch_gaps(log: DataFrame) -> DataFrame:
+    """Calendar days between each source's first and last logged batch on which it ran no batch.
+
+    Batch days are reduced to one row per (source, day) before the calendar
+    of each source is expanded, so the work grows with sources times days,
+    never with log rows; malformed batch ids are ignored.
+    """
+    days = (
+        log.select("source_name", F.to_date(parse_batch_id("exec_date")).alias("day"))
+        .where(F.col("day").isNotNull())
+        .distinct()
+    )
+    spans = days.groupBy("source_name").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = spans.select("source_name", F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar.join(days, ["source_name", "day"], "left_anti").select(
+        "source_name", F.col("day").alias("missing_day")
+    )

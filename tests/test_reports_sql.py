@@ -70,6 +70,7 @@ CASES = [
     (lj.erp_core_source_ingest, "erp_core_source_outcomes"),
     (lr.orders_target_duplicate_keys, "orders_target_duplicate_keys"),
     (lr.days_without_landing, "days_without_landing"),
+    (rr.days_without_batches, "days_without_batches"),
 ]
 # Reports whose ties are open: exact on data without distinct rows sharing a key's newest landing.
 NEWEST = [
