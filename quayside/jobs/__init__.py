@@ -1 +1,16 @@
 """End-to-end jobs: full and incremental loads, one table, a whole source, retries."""
+
+from quayside.jobs.lake import Lake
+from quayside.jobs.loads import TableSpec, full_load, incremental_load
+from quayside.jobs.orchestrate import ingest_source, ingest_table, register_new_tables, retry_failed_tables
+
+__all__ = [
+    "Lake",
+    "TableSpec",
+    "full_load",
+    "incremental_load",
+    "ingest_table",
+    "ingest_source",
+    "retry_failed_tables",
+    "register_new_tables",
+]

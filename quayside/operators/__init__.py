@@ -1 +1,26 @@
 """DataFrame operators: plain functions from DataFrames to a DataFrame."""
+
+from quayside.operators.audit import add_audit_columns
+from quayside.operators.dedup import keep_latest, keep_newest_landing
+from quayside.operators.merge import replace_by_watermark, upsert, upsert_concat_key, upsert_per_column
+from quayside.operators.rows import append_rows, delete_where, update_where
+from quayside.operators.schema import align_to_target, cast_columns_by_type, conform_types
+from quayside.operators.watermark import incremental_extract, watermark_filter
+
+__all__ = [
+    "add_audit_columns",
+    "keep_latest",
+    "keep_newest_landing",
+    "upsert",
+    "upsert_per_column",
+    "upsert_concat_key",
+    "replace_by_watermark",
+    "append_rows",
+    "update_where",
+    "delete_where",
+    "align_to_target",
+    "cast_columns_by_type",
+    "conform_types",
+    "incremental_extract",
+    "watermark_filter",
+]
