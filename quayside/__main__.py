@@ -1,6 +1,6 @@
 """Command line: run a source's ingest or print the run plan (use with spark-submit or python -m).
 
-    python -m quayside ingest --lake hdfs:///lake --source erp_core [--retry] [--first-load]
+    python -m quayside ingest --lake hdfs:///lake [--source erp_core ...] [--retry] [--first-load]
     python -m quayside plan --lake hdfs:///lake
 
 ``--config`` and ``--log`` adopt existing Parquet datasets as the lake's
@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from quayside.jobs.lake import Lake
-from quayside.jobs.orchestrate import ingest_source
+from quayside.jobs.orchestrate import ingest_sources
 from quayside.plans.batch import ingest_plan
 from quayside.session import build_session
 
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quayside")
     parser.add_argument("command", choices=["ingest", "plan"])
     parser.add_argument("--lake", required=True, help="root folder of the lake (tables and landing zone)")
-    parser.add_argument("--source", help="source name to ingest")
+    parser.add_argument("--source", action="append", help="source to ingest (repeatable; all sources when absent)")
     parser.add_argument("--retry", action="store_true", help="reload only the failed tables of a failed batch")
     parser.add_argument("--first-load", action="store_true", help="ignore watermarks and rebuild targets")
     parser.add_argument("--config", help="Parquet control table to adopt when the lake has none")
@@ -49,9 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         ingest_plan(lake.config(), lake.log(), now, args.first_load, True).show(1000, truncate=False)
         return 0
-    if not args.source:
-        parser.error("ingest needs --source")
-    outcomes = ingest_source(lake, args.source, first_load=args.first_load, retry_failed=args.retry)
+    outcomes = ingest_sources(lake, args.source, first_load=args.first_load, retry_failed=args.retry)
     rows = outcomes.collect()
     for r in rows:
         print(f"{r.source_name}\t{r.table_name}\t{r.status}\t{r.exec_date}\t{r.last_success_exec_date}")

@@ -2,7 +2,13 @@
 
 from quayside.jobs.lake import Lake
 from quayside.jobs.loads import TableSpec, full_load, incremental_load
-from quayside.jobs.orchestrate import ingest_source, ingest_table, register_new_tables, retry_failed_tables
+from quayside.jobs.orchestrate import (
+    ingest_source,
+    ingest_sources,
+    ingest_table,
+    register_new_tables,
+    retry_failed_tables,
+)
 
 __all__ = [
     "Lake",
@@ -11,6 +17,7 @@ __all__ = [
     "incremental_load",
     "ingest_table",
     "ingest_source",
+    "ingest_sources",
     "retry_failed_tables",
     "register_new_tables",
 ]

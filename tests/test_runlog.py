@@ -121,3 +121,19 @@ def test_fail_retry_and_resume(spark, scratch):
     assert run(datetime(2024, 1, 5), retry=True) == {"a": ("Success", b3), "b": ("Success", b3)}
     final = [(r.table_name, r.status, r.exec_date) for r in lake.log().collect()]
     assert len(final) == 6 and {s for _, s, _ in final} == {"Success"}
+
+
+def test_several_sources_in_one_run(spark, scratch):
+    src = f"{scratch}/src"
+    for t in ("a", "b"):
+        spark.createDataFrame([(1, t)], "id int, v string").write.parquet(f"{src}/{t}")
+    files = FileSource({"app.a": f"{src}/a", "app.b": f"{src}/b"})
+    lake = Lake.at(spark, f"{scratch}/lake", {"s": files, "t": files})
+    other = _doc("b").replace('"directory": "s"', '"directory": "t"')
+    lake.store.publish(lake.config_table, spark.createDataFrame([(1, "s", "a", _doc("a")), (2, "t", "b", other)], CONFIG))
+    lake.store.publish(lake.log_table, spark.createDataFrame([], LOG))
+    from quayside.jobs.orchestrate import ingest_sources
+
+    out = {(r.source_name, r.table_name): r.status for r in ingest_sources(lake, now=datetime(2024, 2, 1)).collect()}
+    assert out == {("s", "a"): "Success", ("t", "b"): "Success"}
+    assert lake.log().count() == 2
