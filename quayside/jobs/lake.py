@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from quayside.runlog.state import apply_recorded_parts
 from quayside.sinks.tables import LandingZone, TableStore
 from quayside.sources.tables import FileSource, JdbcSource
 
@@ -52,7 +53,14 @@ class Lake:
         return self.store.read(self.config_table)
 
     def log(self) -> DataFrame:
-        return self.store.read(self.log_table)
+        """The run log: its last compacted version with the recorded outcome parts applied."""
+        base, parts = self.store.read_parts(self.log_table)
+        return apply_recorded_parts(base, parts)
+
+    def compact_log(self) -> DataFrame:
+        """Write the run log as one version again (outcome parts folded in)."""
+        self.store.publish(self.log_table, self.log())
+        return self.log()
 
     def source_for(self, source_name: str, settings: Row | None = None) -> FileSource | JdbcSource:
         """The registered source, or a JDBC source built from the config's connection settings."""

@@ -87,6 +87,25 @@ def record_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     return kept.select(*LOG_COLUMNS).unionByName(outcomes)
 
 
+def apply_recorded_parts(base: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """The log after outcome parts were recorded in order on top of ``base``.
+
+    Each part replaces the rows of its (source, table, batch) triples, in
+    ``base`` and in earlier parts.  Parts are small (one row per loaded
+    table), so the replacement is an anti join against a small key set that
+    adaptive execution broadcasts; ``base`` is never shuffled.
+    """
+    if not parts:
+        return base.select(*LOG_COLUMNS)
+    tagged = parts[0].select(*LOG_COLUMNS).withColumn("__part", F.lit(0))
+    for i, part in enumerate(parts[1:], start=1):
+        tagged = tagged.unionByName(part.select(*LOG_COLUMNS).withColumn("__part", F.lit(i)))
+    newest = tagged.groupBy(*TRIPLE).agg(F.max("__part").alias("__part"))
+    recorded = tagged.join(newest, [*TRIPLE, "__part"], "left_semi").select(*LOG_COLUMNS)
+    kept = base.select(*LOG_COLUMNS).join(newest.select(*TRIPLE), TRIPLE, "left_anti")
+    return kept.select(*LOG_COLUMNS).unionByName(recorded)
+
+
 def record_success(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Record successes: status 'Success' and the batch id becomes the watermark.
 

@@ -57,12 +57,37 @@ class TableStore:
         return self.location(name) is not None
 
     def read(self, name: str) -> DataFrame:
+        """The current version, with any appended parts (a bag union)."""
+        base, parts = self.read_parts(name)
+        for part in parts:
+            base = base.unionByName(part)
+        return base
+
+    def read_parts(self, name: str) -> tuple[DataFrame, list[DataFrame]]:
+        """(current version, appended parts in append order)."""
         value = self._pointer_value(name)
         if value is None:
             raise FileNotFoundError(f"table {name!r} does not exist")
-        if "buckets" not in value:
-            return self.spark.read.parquet(value["path"])
-        return self._read_bucketed(value["path"], value["buckets"], value["bucket_columns"])
+        if "buckets" in value:
+            base = self._read_bucketed(value["path"], value["buckets"], value["bucket_columns"])
+        else:
+            base = self.spark.read.parquet(value["path"])
+        return base, [self.spark.read.parquet(p) for p in value.get("appended", [])]
+
+    def append(self, name: str, df: DataFrame) -> str:
+        """Add rows as a new part of the current version without rewriting it.
+
+        The part is written first, then listed in the pointer in one step.
+        Appends accumulate until the next :meth:`publish` writes a whole
+        version (compaction).
+        """
+        value = self._pointer_value(name)
+        if value is None:
+            raise FileNotFoundError(f"table {name!r} does not exist")
+        part = f"{self.folder(name)}/a-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(part)
+        self._switch(name, {**value, "appended": list(value.get("appended", [])) + [part]})
+        return part
 
     def _read_bucketed(self, path: str, buckets: int, columns: list[str]) -> DataFrame:
         # The bucket layout is known only to the catalog: describe the version

@@ -137,3 +137,20 @@ def test_several_sources_in_one_run(spark, scratch):
     out = {(r.source_name, r.table_name): r.status for r in ingest_sources(lake, now=datetime(2024, 2, 1)).collect()}
     assert out == {("s", "a"): "Success", ("t", "b"): "Success"}
     assert lake.log().count() == 2
+
+
+def test_recorded_parts_equal_successive_rewrites(spark, scratch):
+    from quayside.runlog.state import apply_recorded_parts, record_outcomes
+
+    base = spark.createDataFrame(LOG_ROWS + [LOG_ROWS[3]], LOG)
+    part1 = spark.createDataFrame([("s1", "b", "Failed", B2, B1), ("s1", "d", "Success", B2, B2)], LOG)
+    part2 = spark.createDataFrame([("s1", "b", "Success", B2, B2), ("s2", "x", "Failed", B3, B2)], LOG)
+    rewritten = record_outcomes(record_outcomes(base, part1), part2)
+    assert sorted(apply_recorded_parts(base, [part1, part2]).collect()) == sorted(rewritten.collect())
+    lake = Lake.at(spark, f"{scratch}/lake")
+    lake.store.publish(lake.log_table, base)
+    lake.store.append(lake.log_table, part1)
+    lake.store.append(lake.log_table, part2)
+    assert sorted(lake.log().collect()) == sorted(rewritten.collect())
+    assert sorted(lake.compact_log().collect()) == sorted(rewritten.collect())
+    assert lake.store.read_parts(lake.log_table)[1] == []
