@@ -23,7 +23,9 @@ class Lake:
     that many buckets, so each upsert joins the target without shuffling it.
     ``jdbc_url_template`` turns a config's ``url`` (a host) and ``database``
     into a JDBC URL for sources not registered by name, for example
-    ``"jdbc:sqlserver://{url};databaseName={database}"``.
+    ``"jdbc:sqlserver://{url};databaseName={database}"``.  With
+    ``keep_stage_tables`` each incremental batch's delta is also published as
+    ``{stageSchema}.{targetTable}`` (the landed folder is the stage either way).
     """
 
     spark: SparkSession
@@ -34,6 +36,7 @@ class Lake:
     log_table: str = LOG_TABLE
     target_buckets: int | None = None
     jdbc_url_template: str = "{url}"
+    keep_stage_tables: bool = False
 
     @classmethod
     def at(

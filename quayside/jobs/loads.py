@@ -157,6 +157,8 @@ def incremental_load(
     extract = add_audit_columns(delta, batch_id, extract_time or _now())
     landed_at = land_batch(extract, batch_dir(lake, spec, batch_id))
     stage = read_landed_batch(lake.spark, landed_at)
+    if lake.keep_stage_tables and spec.stage_schema:
+        lake.store.publish(f"{spec.stage_schema}.{spec.target_table}", stage)
     keys = list(spec.primary_key)
     bucket_by = (lake.target_buckets, keys) if lake.target_buckets else None
     if rebuild:
