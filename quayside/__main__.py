@@ -31,6 +31,7 @@ def _lake(args) -> Lake:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command; the exit code is 1 when any table of an ingest failed."""
     parser = argparse.ArgumentParser(prog="quayside")
     parser.add_argument("command", choices=["ingest", "plan"])
     parser.add_argument("--lake", required=True, help="root folder of the lake (tables and landing zone)")

@@ -47,6 +47,7 @@ PROJECTS_TARGET = "dest_ops.projects"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One Parquet table of the data set folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -109,6 +109,7 @@ def read_source(lake: Lake, spec: TableSpec) -> DataFrame:
 
 
 def batch_dir(lake: Lake, spec: TableSpec, batch_id: str) -> str:
+    """The landing folder of one batch of a configured table."""
     return lake.landing.batch_dir(
         spec.file_system, spec.directory, spec.source_schema or "", spec.source_table, spec.partition_col, batch_id
     )

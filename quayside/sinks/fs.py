@@ -22,6 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists."""
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
@@ -66,10 +67,12 @@ def write_text_atomically(spark: SparkSession, path: str, text: str, scratch_nam
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
     _fs(spark, path).mkdirs(_path(spark, path))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the entries of a folder (empty when it does not exist)."""
     fs = _fs(spark, path)
     p = _path(spark, path)
     if not fs.exists(p):

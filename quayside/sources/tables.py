@@ -85,6 +85,7 @@ def quote_identifier(name: str, quote: str = '"') -> str:
 
 
 def qualified_name(schema: str | None, table: str, quote: str = '"') -> str:
+    """``schema.table`` with both parts quoted."""
     parts = [schema, table] if schema else [table]
     return ".".join(quote_identifier(p, quote) for p in parts)
 
