@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.ordering import number_rows
 from quayside.functions.json_text import (
     is_json_document,
     is_json_object,
@@ -262,8 +263,7 @@ def register_tables(config: DataFrame, new_rows: DataFrame, order_column: str =
     New rows are taken in ``order_column`` order.  A row whose (source,
     table), compared exactly, is already registered or was accepted earlier
     in the same request is rejected.  Accepted rows get the largest existing
-    id plus their 1-based position among the accepted rows.  The numbering
-    step orders only the accepted rows of this request, never the table.
+    id plus their 1-based position among the accepted rows.
     """
     pair = ["source_name", "table_name"]
     fresh = new_rows.join(config.select(*pair).distinct(), pair, "left_anti")
@@ -271,8 +271,7 @@ def register_tables(config: DataFrame, new_rows: DataFrame, order_column: str =
     fresh = fresh.withColumn("__first", first_in_request)
     accepted = fresh.where(F.col("__first") == 1).drop("__first")
     start = config.agg(F.coalesce(F.max("id"), F.lit(0)).alias("start")).first()["start"]
-    position = F.row_number().over(Window.orderBy(order_column))
-    accepted = accepted.withColumn("id", (F.lit(start) + position).cast("bigint"))
+    accepted = number_rows(accepted, order_column, start).withColumn("id", F.col("position")).drop("position")
     accepted = accepted.select("id", "source_name", "table_name", "config", order_column)
     rejected = new_rows.join(accepted.select(order_column), order_column, "left_anti")
     return accepted.orderBy(order_column).drop(order_column), rejected

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.batch_ids import is_batch_id, parse_batch_id
+from quayside.operators.ordering import previous_distinct
 
 BATCH = "batch_exec_date"
 EXTRACT = "row_extract_dttm"
@@ -95,14 +96,10 @@ def batch_windows(landed: DataFrame) -> DataFrame:
 
     The window runs from the previous distinct batch id present, inclusive,
     to the batch's own id, exclusive; the earliest batch has no lower end.
-    The ordered step runs on the distinct batch calendar (one row per batch),
-    never on the landed rows.
     """
-    batches = landed.select(BATCH).distinct()
-    ordered = Window.orderBy(BATCH)
-    return batches.select(
+    return previous_distinct(landed, BATCH).select(
         BATCH,
-        parse_batch_id(F.lag(BATCH).over(ordered)).alias("window_start"),
+        parse_batch_id(F.col("previous")).alias("window_start"),
         parse_batch_id(F.col(BATCH)).alias("window_end"),
     )
 

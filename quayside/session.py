@@ -33,15 +33,19 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a folder of its own
     (as in tests); a cluster session must name one.
     """
+    sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_CONF, None)
+    if base and not sc.getCheckpointDir():
+        # The setting is read at start-up only; make DataFrame.checkpoint() use it too.
+        sc.setCheckpointDir(base)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = sc.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master or ""
+        master = sc.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="quayside-")
-        spark.sparkContext.setCheckpointDir(base)
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -177,3 +177,17 @@ def test_hot_key_holding_a_third_of_the_rows(spark):
     stage = rows.select("order_id", F.col("v").cast("string").alias("v"))
     merged = upsert(target, stage, ["order_id"])
     assert merged.count() == stage.count() + 1
+
+
+def test_ordering_helpers_match_global_windows(spark):
+    from pyspark.sql import Window
+
+    from quayside.operators.ordering import number_rows, previous_distinct
+
+    df = spark.range(500).select((F.col("id") * 7 % 211).cast("string").alias("b"), F.col("id"))
+    got = {r.b: r.previous for r in previous_distinct(df, "b", partitions=6).collect()}
+    distinct = sorted({r.b for r in df.collect()})
+    assert got == {b: (distinct[i - 1] if i else None) for i, b in enumerate(distinct)}
+    numbered = number_rows(df, "id", start=10, partitions=5)
+    want = df.withColumn("position", F.row_number().over(Window.orderBy("id")) + 10)
+    assert sorted((r.id, r.position) for r in numbered.collect()) == sorted((r.id, r.position) for r in want.collect())
