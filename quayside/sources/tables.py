@@ -90,6 +90,30 @@ def qualified_name(schema: str | None, table: str, quote: str = '"') -> str:
     return ".".join(quote_identifier(p, quote) for p in parts)
 
 
+def jdbc_table_reader(spark: SparkSession, source: JdbcSource, schema: str | None, table: str):
+    """The reader of a whole database table (quoted name, so spaces are allowed)."""
+    return source.reader(spark).option("dbtable", qualified_name(schema, table))
+
+
+def jdbc_query_reader(spark: SparkSession, source: JdbcSource, query: str):
+    """The reader of a query run by the database."""
+    return source.reader(spark).option("query", query)
+
+
+def jdbc_ranges_reader(
+    spark: SparkSession, source: JdbcSource, schema: str | None, table: str,
+    column: str, lower: int, upper: int, num_partitions: int,
+):
+    """The reader of a table split into ``num_partitions`` ranges of ``column`` (one query per range)."""
+    return (
+        jdbc_table_reader(spark, source, schema, table)
+        .option("partitionColumn", column)
+        .option("lowerBound", str(lower))
+        .option("upperBound", str(upper))
+        .option("numPartitions", str(num_partitions))
+    )
+
+
 def scan_table(
     spark: SparkSession,
     source: FileSource | JdbcSource,
@@ -103,7 +127,7 @@ def scan_table(
     JDBC source the database's own types are used and must match it.
     """
     if isinstance(source, JdbcSource):
-        df = source.reader(spark).option("dbtable", qualified_name(schema, table)).load()
+        df = jdbc_table_reader(spark, source, schema, table).load()
         if declared is not None:
             want = declared if isinstance(declared, StructType) else StructType.fromDDL(declared)
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in want.fields])
@@ -120,7 +144,7 @@ def scan_query(spark: SparkSession, source: FileSource | JdbcSource, query: str,
     the query's filters and projection into the file scans.
     """
     if isinstance(source, JdbcSource):
-        return source.reader(spark).option("query", query).load()
+        return jdbc_query_reader(spark, source, query).load()
     text = query
     for view, (schema, table) in (tables or {}).items():
         unique = f"{view}_{uuid.uuid4().hex[:12]}"
@@ -172,15 +196,7 @@ def scan_partitioned(
     again, so a plain :func:`scan_table` is cheaper there.
     """
     if isinstance(source, JdbcSource):
-        return (
-            source.reader(spark)
-            .option("dbtable", qualified_name(schema, table))
-            .option("partitionColumn", column)
-            .option("lowerBound", str(lower))
-            .option("upperBound", str(upper))
-            .option("numPartitions", str(num_partitions))
-            .load()
-        )
+        return jdbc_ranges_reader(spark, source, schema, table, column, lower, upper, num_partitions).load()
     base = scan_table(spark, source, schema, table, declared)
     parts = [base.where(p) for p in range_predicates(column, lower, upper, num_partitions)]
     out = parts[0]
