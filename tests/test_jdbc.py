@@ -37,3 +37,12 @@ def test_missing_variable_fails_without_naming_a_secret(spark, monkeypatch):
     monkeypatch.delenv("QUAYSIDE_ABSENT", raising=False)
     with pytest.raises(KeyError):
         jdbc_table_reader(spark, JdbcSource(url="jdbc:x:", password_env="QUAYSIDE_ABSENT"), None, "t")
+
+
+def test_table_writer_truncates_in_parallel_batches(spark, source):
+    from quayside.sinks.jdbc import jdbc_table_writer
+
+    writer = jdbc_table_writer(spark.range(3), source, "dest", "order details", batch_size=500, num_partitions=4)
+    text = writer._jwrite.extraOptions().toString()
+    assert '"dest"."order details"' in text and "truncate -> true" in text and "batchsize -> 500" in text
+    assert "password -> not-a-real-secret" in text
