@@ -26,6 +26,8 @@ class Lake:
     ``"jdbc:sqlserver://{url};databaseName={database}"``.  With
     ``keep_stage_tables`` each incremental batch's delta is also published as
     ``{stageSchema}.{targetTable}`` (the landed folder is the stage either way).
+    With ``target_database`` every published target version is also written
+    to the database table ``targetSchema.targetTable`` from that Parquet copy.
     """
 
     spark: SparkSession
@@ -37,6 +39,7 @@ class Lake:
     target_buckets: int | None = None
     jdbc_url_template: str = "{url}"
     keep_stage_tables: bool = False
+    target_database: JdbcSource | None = None
 
     @classmethod
     def at(

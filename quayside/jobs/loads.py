@@ -18,6 +18,7 @@ from quayside.operators.audit import add_audit_columns
 from quayside.operators.merge import upsert
 from quayside.operators.schema import align_to_target
 from quayside.operators.watermark import incremental_extract
+from quayside.sinks.jdbc import jdbc_table_writer
 from quayside.sinks.tables import bucketed_input, land_batch
 from quayside.sources.tables import read_landed_batch, scan_partitioned, scan_query, scan_table
 
@@ -115,6 +116,12 @@ def batch_dir(lake: Lake, spec: TableSpec, batch_id: str) -> str:
     )
 
 
+def _mirror_to_database(lake: Lake, spec: TableSpec) -> None:
+    """Replace the database copy of the target from the published Parquet version, when one is configured."""
+    if lake.target_database is not None:
+        jdbc_table_writer(lake.store.read(spec.target_name), lake.target_database, spec.target_schema, spec.target_table).save()
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
@@ -130,6 +137,7 @@ def full_load(lake: Lake, spec: TableSpec, batch_id: str, extract_time: datetime
     landed_at = land_batch(extract, batch_dir(lake, spec, batch_id))
     landed = read_landed_batch(lake.spark, landed_at)
     lake.store.publish(spec.target_name, landed)
+    _mirror_to_database(lake, spec)
     return lake.store.read(spec.target_name)
 
 
@@ -172,6 +180,7 @@ def incremental_load(
             # First write of this layout: the old target arrives unbucketed.
             merged = bucketed_input(merged, bucket_by)
         lake.store.publish(spec.target_name, merged, bucket_by=bucket_by)
+    _mirror_to_database(lake, spec)
     return lake.store.read(spec.target_name)
 
 
