@@ -21,14 +21,20 @@ BATCH = "batch_exec_date"
 EXTRACT = "row_extract_dttm"
 
 
-def landed_stream(spark: SparkSession, path: str, schema: StructType | str, glob: str = "*.parquet") -> DataFrame:
-    """Landed Parquet files under ``path`` (recursively) as a stream of rows."""
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .parquet(path)
-    )
+def landed_stream(
+    spark: SparkSession, path: str, schema: StructType | str, glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Landed Parquet files under ``path`` (recursively) as a stream of rows.
+
+    ``max_files_per_trigger`` bounds each micro-batch on a large backlog;
+    left unset, one run applies everything new in one micro-batch, which
+    suits targets that are republished after every micro-batch.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return reader.parquet(path)
 
 
 def _newest_struct(columns: list[str], key: str):
