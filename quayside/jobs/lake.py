@@ -28,6 +28,9 @@ class Lake:
     ``{stageSchema}.{targetTable}`` (the landed folder is the stage either way).
     With ``target_database`` every published target version is also written
     to the database table ``targetSchema.targetTable`` from that Parquet copy.
+    With ``dedupe_stage_keys`` a stage that holds a key more than once keeps
+    only one row for it (the latest extract) before the upsert, instead of
+    inserting every copy.
     """
 
     spark: SparkSession
@@ -40,6 +43,7 @@ class Lake:
     jdbc_url_template: str = "{url}"
     keep_stage_tables: bool = False
     target_database: JdbcSource | None = None
+    dedupe_stage_keys: bool = False
 
     @classmethod
     def at(

@@ -11,10 +11,12 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from quayside.functions.batch_ids import NO_WATERMARK
 from quayside.jobs.lake import Lake
-from quayside.operators.audit import add_audit_columns
+from quayside.operators.audit import EXTRACT_TIME_COLUMN, add_audit_columns
+from quayside.operators.dedup import keep_latest
 from quayside.operators.merge import upsert
 from quayside.operators.schema import align_to_target
 from quayside.operators.watermark import incremental_extract
@@ -169,6 +171,8 @@ def incremental_load(
     if lake.keep_stage_tables and spec.stage_schema:
         lake.store.publish(f"{spec.stage_schema}.{spec.target_table}", stage)
     keys = list(spec.primary_key)
+    if lake.dedupe_stage_keys:
+        stage = keep_latest(stage, keys, [F.col(EXTRACT_TIME_COLUMN).desc()])
     bucket_by = (lake.target_buckets, keys) if lake.target_buckets else None
     if rebuild:
         lake.store.publish(spec.target_name, bucketed_input(stage, bucket_by), bucket_by=bucket_by)
