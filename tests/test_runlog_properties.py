@@ -48,3 +48,34 @@ def test_log_state_matches_brute_force(spark, rows):
         if run:
             want[pair] = (len(run), run[-1], run[0])
     assert streaks == want
+
+
+config_entry = st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.sampled_from(["a", "b", "c"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(entry, max_size=10), st.lists(config_entry, min_size=1, max_size=6), st.booleans())
+def test_run_plan_matches_brute_force(spark, rows, pairs, retry):
+    from datetime import datetime
+
+    from quayside.plans.batch import ingest_plan
+
+    log = spark.createDataFrame(rows, LOG)
+    config = spark.createDataFrame([(i + 10, s, t, "{}") for i, (s, t) in enumerate(pairs)],
+                                   "id bigint, source_name string, table_name string, config string")
+    new_id = "2024-02-01-00-00-00"
+    got = {(r.source_name, r.table_name): (r.exec_date, r.previous_status, r.config_id, r.watermark)
+           for r in ingest_plan(config, log, datetime(2024, 2, 1), False, retry).collect()}
+    want = {}
+    for source in {s for s, _ in pairs}:
+        mine = [r for r in rows if r[0] == source]
+        latest = max((r[3] for r in mine), default=None)
+        failed_tables = {r[1] for r in mine if r[3] == latest and r[2] == "Failed"}
+        failed = bool(failed_tables)
+        tables = failed_tables if (failed and retry) else {t for s, t in pairs if s == source}
+        for t in tables:
+            ids = [i + 10 for i, p in enumerate(pairs) if p == (source, t)]
+            marks = [r[4] for r in mine if r[1] == t]
+            want[(source, t)] = (latest if failed else new_id, "FAILED" if failed else "SUCCESS",
+                                 min(ids) if ids else None, max(marks) if marks else "-1")
+    assert got == want
