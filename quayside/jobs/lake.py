@@ -30,7 +30,9 @@ class Lake:
     to the database table ``targetSchema.targetTable`` from that Parquet copy.
     With ``dedupe_stage_keys`` a stage that holds a key more than once keeps
     only one row for it (the latest extract) before the upsert, instead of
-    inserting every copy.
+    inserting every copy.  With ``quarantine_stage_rows`` staged rows that
+    cannot be merged or watermarked are appended, with their reason, to
+    ``quarantine.{targetTable}`` and only the good rows are merged.
     """
 
     spark: SparkSession
@@ -44,6 +46,7 @@ class Lake:
     keep_stage_tables: bool = False
     target_database: JdbcSource | None = None
     dedupe_stage_keys: bool = False
+    quarantine_stage_rows: bool = False
 
     @classmethod
     def at(

@@ -17,6 +17,7 @@ from quayside.functions.batch_ids import NO_WATERMARK
 from quayside.jobs.lake import Lake
 from quayside.operators.audit import EXTRACT_TIME_COLUMN, add_audit_columns
 from quayside.operators.dedup import keep_latest
+from quayside.operators.landing import split_bad_rows
 from quayside.operators.merge import upsert
 from quayside.operators.schema import align_to_target
 from quayside.operators.watermark import incremental_extract
@@ -118,6 +119,14 @@ def batch_dir(lake: Lake, spec: TableSpec, batch_id: str) -> str:
     )
 
 
+def _set_aside(lake: Lake, name: str, rows: DataFrame) -> None:
+    """Add rows to a quarantine table, creating it on first use."""
+    if lake.store.exists(name):
+        lake.store.append(name, rows)
+    else:
+        lake.store.publish(name, rows)
+
+
 def _mirror_to_database(lake: Lake, spec: TableSpec) -> None:
     """Replace the database copy of the target from the published Parquet version, when one is configured."""
     if lake.target_database is not None:
@@ -171,6 +180,9 @@ def incremental_load(
     if lake.keep_stage_tables and spec.stage_schema:
         lake.store.publish(f"{spec.stage_schema}.{spec.target_table}", stage)
     keys = list(spec.primary_key)
+    if lake.quarantine_stage_rows:
+        stage, bad = split_bad_rows(stage, spec.watermark_column)
+        _set_aside(lake, f"quarantine.{spec.target_table}", bad)
     if lake.dedupe_stage_keys:
         stage = keep_latest(stage, keys, [F.col(EXTRACT_TIME_COLUMN).desc()])
     bucket_by = (lake.target_buckets, keys) if lake.target_buckets else None
