@@ -5,8 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from quayside.llm import host_rules, license_scan, sequence_packing, token_files
+from pyspark.sql import functions as F
+
+from quayside.llm import (
+    byte_dedup,
+    decontamination,
+    host_rules,
+    language_mixture,
+    license_scan,
+    passage_dedup,
+    sequence_packing,
+    token_files,
+)
+from quayside.llm.native import split_words
 from quayside.session import work_dir
 
 
@@ -39,3 +50,30 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     token_files.write_token_files(documents(spark, data_dir), path, vocabulary())
     return token_files.token_digests(token_files.read_token_files(spark, path))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document and its share of the text."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    return language_mixture.identify_languages(docs).select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items standing in documents, with their edit distance."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontamination.find_benchmark_items(documents(spark, data_dir), benchmark)
+
+
+def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document before and after the removal of repeated passages of 50 words."""
+    docs = documents(spark, data_dir).select("doc_id", "text", F.size(split_words(F.col("text"))).cast("long").alias("n_words"))
+    kept = split_words(F.col("text"))
+    return passage_dedup.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", (F.col("n_words") - F.size(kept)).alias("n_removed"), F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256")
+    )
+
+
+def documents_without_byte_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document before and after the removal of repeated strings of 100 bytes."""
+    left = byte_dedup.remove_repeated_bytes(documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
