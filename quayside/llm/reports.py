@@ -11,6 +11,7 @@ from quayside.llm import (
     byte_dedup,
     decontamination,
     host_rules,
+    jaccard_join,
     language_mixture,
     license_scan,
     passage_dedup,
@@ -77,3 +78,8 @@ def documents_without_byte_repeats(spark: SparkSession, data_dir: str) -> DataFr
     """Bytes of every document before and after the removal of repeated strings of 100 bytes."""
     left = byte_dedup.remove_repeated_bytes(documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by sharing nine tenths of their three-word shingles."""
+    return jaccard_join.near_duplicates(documents(spark, data_dir), shingle=3, percent=90).select("doc_id", "n_shingles", "component_id")
