@@ -129,7 +129,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, known = None, 0  # the first ``known`` rows held stand for rows already reported
-        for batch in _then_none(batches):
+        for batch in _then_none(_without_repeated_rows(batches)):
             if batch is not None:
                 held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
                 if held.num_rows - known < STRINGS:
@@ -163,13 +163,24 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 
     marked = written(with_shared_marks(docs.select("doc_id", "text"), marks, within=True, slice_bytes=SLICE), "marked-texts")
     searched = marked.where("shared IS NOT NULL").select("doc_id", "variant", "text", "shared")
-    strings = searched.dropDuplicates(["doc_id", "variant"]).mapInArrow(surroundings, CONTEXT)
+    strings = searched.mapInArrow(surroundings, CONTEXT)
     ordered = strings.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "variant", "start")
     spans = ordered.mapInArrow(compare, "doc_id long, variant int, start int, end int")
     left = without_spans(marked.withColumn("row", F.struct("row.doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))), spans, len, window)
     return left.select("row.doc_id", "row.n_bytes", "kept", "n_spans")
 
 
+def _without_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted strings once each, where a document was given twice."""
+    last = None
+    for batch in batches:
+        keys = np.column_stack([batch.column(c).to_numpy().astype(np.int64) for c in ("anchor", "doc_id", "variant", "start")])
+        if len(keys):
+            new = np.append(last is None or (keys[0] != last).any(), (keys[1:] != keys[:-1]).any(axis=1))
+            last = keys[-1]
+            yield batch if new.all() else batch.filter(pa.array(new))
+
+
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None

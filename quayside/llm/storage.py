@@ -7,13 +7,23 @@ from pyspark.sql import DataFrame
 from quayside.session import work_dir
 
 
+#: Lets Spark delete a query's shuffle files when the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of ``df``, written as Parquet to the shared folder and read back.
 
     Cuts the lineage: what follows reads files that every executor sees, so a
     lost executor costs no recomputation, and a result used twice is computed once.
+    The shuffle files that led to it are not needed again and make room at once.
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
