@@ -86,7 +86,7 @@ def without_spans(marked: DataFrame, spans: DataFrame, units: Callable[[bytes],
                 cuts.append(n)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.binary()), pa.array(cuts, pa.int64())], names=["row", "kept", "n_spans"])
 
-    by_text = spans.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_text = written(spans.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     searched = F.col("copy") | F.col("shared").isNotNull()
     touched = marked.where(searched).select("doc_id", "variant", "text", "copy", "row").join(by_text, ["doc_id", "variant"], "left")
     schema = marked.select("row", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_spans")).schema
