@@ -1,6 +1,6 @@
 """Removal of long byte strings that stand earlier in the corpus.
 
-Every window of bytes is placed by the smallest 16-byte hash in it, its anchor; equal
+Every window of bytes is placed by the smallest 32-byte hash in it, its anchor; equal
 windows have equal anchors at equal places.  The surroundings of anchors that occur
 more than once are sorted column by column, from the right: each round puts one more
 byte in front of every string and brings their order (the Burrows-Wheeler order of
@@ -23,7 +23,7 @@ from quayside.llm.slices import raw_bytes, text_slices
 from quayside.llm.storage import written
 from quayside.llm.word_hashes import joined, sliding_min, within_texts
 
-GRAM = 16
+GRAM = 32
 #: Bits for a place within a slice; the rest of a key orders the hashes.
 PLACE = np.uint64(28)
 #: Byte-wise arrays take a multiple of the text's memory.
@@ -44,7 +44,8 @@ def anchored_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     for k in range(min(8, len(data))):
         part = eight[k::8]
         part[:] = np.frombuffer(padded, np.uint64, len(part), k)
-    grams = joined(eight[:-8], eight[8:])[: len(data) - GRAM + 1]
+    sixteen = joined(eight[:-8], eight[8:])
+    grams = joined(sixteen[:-16], sixteen[16:])[: len(data) - GRAM + 1]
     keys = grams >> PLACE << PLACE | np.arange(len(grams), dtype=np.uint64)
     anchor = (sliding_min(keys, window - GRAM + 1)[valid] & np.uint64((1 << int(PLACE)) - 1)).astype(np.int64)
     text = np.searchsorted(offsets, valid, side="right") - 1

@@ -5,8 +5,9 @@ symbols are replaced by new symbols.  A symbol's name is a hash of what it stand
 for, so all tasks give the same names without asking each other, and which pairs
 merge depends on their names alone.  Two occurrences of a passage may therefore be
 named differently near their ends, but alike in their interior.  The smallest
-interior symbol of every window marks it: documents that share marks may share the
-window, and those windows are then compared as a whole.
+interior symbol of every window says where in it to look: the words around that
+symbol mark the window.  Documents that share marks may share the window, and those
+windows are then compared as a whole.
 """
 
 from __future__ import annotations
@@ -58,14 +59,20 @@ def recompress(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def window_marks(words: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """Smallest interior symbol of the window from each word on."""
+    """Hash of the words around the smallest interior symbol of the window from each word on.
+
+    Where that symbol stands depends on the window alone, and those words lie inside it.
+    """
     if len(words) < window:
         return np.zeros(0, np.uint64)
     names, start = recompress(words, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)))
+    places = np.uint64(len(words).bit_length())  # the first of equal symbols is the smallest
     at = np.full(len(words), np.uint64(2**64 - 1))
-    at[start] = names
+    at[start] = names >> places << places | start.astype(np.uint64)
     inner = window - 2 * MARGIN - max(ROUNDS) + 1
-    return sliding_min(at, inner)[MARGIN : MARGIN + len(words) - window + 1]
+    smallest = sliding_min(at, inner)[MARGIN : MARGIN + len(words) - window + 1]
+    symbol = (smallest & np.uint64((1 << int(places)) - 1)).astype(np.int64)
+    return window_hashes(words, 2 * MARGIN + max(ROUNDS))[symbol - MARGIN]
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
