@@ -48,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
         from datetime import datetime, timezone
 
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        ingest_plan(lake.config(), lake.log(), now, args.first_load, True).show(1000, truncate=False)
+        plan = ingest_plan(lake.config(), lake.log(), now, args.first_load, True)
+        print("\t".join(plan.columns))
+        for row in plan.toLocalIterator():
+            print("\t".join("" if v is None else str(v) for v in row))
         return 0
     outcomes = ingest_sources(lake, args.source, first_load=args.first_load, retry_failed=args.retry)
     rows = outcomes.collect()

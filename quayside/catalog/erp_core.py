@@ -39,7 +39,7 @@ ORDERS_SINK_TYPES = {
     "ship_country": "varchar(2)",
     "freight": "decimal(10,2)",
 }
-ORDERS_TARGET = "dest_sales.orders"
+ORDERS_TARGET = "erp_core.dest_sales.orders"
 # Buckets of incremental targets: each holds about 1/16 of a target, one task per bucket.
 TARGET_BUCKETS = 16
 ORDER_DETAILS_TARGET = "dest_sales.order_details"

@@ -34,7 +34,7 @@ COPY_SOURCE = "CopySourceSettings"
 
 # Environment-variable names allowed as the password setting: an upper-case
 # ASCII letter followed by upper-case letters, digits and underscores.
-ENV_VAR_NAME = r"^[A-Z][A-Z0-9_]*$"
+ENV_VAR_NAME = r"^[A-Z][A-Z0-9_]*\z"
 
 
 def config_doc(column: str = "config") -> Column:
@@ -83,6 +83,7 @@ def config_settings(config: DataFrame) -> DataFrame:
         is_json_object("config").alias("is_valid_json"), config_doc().alias("__doc"),
     )
     doc = F.col("__doc")
+    password = json_string(doc, [SOURCE, "password"])
     fields = {
         "load_behavior": json_string(doc, [BEHAVIOR, "dataLoadingBehavior"]),
         "source_schema": json_string(doc, [SOURCE, "schema"]),
@@ -100,7 +101,7 @@ def config_settings(config: DataFrame) -> DataFrame:
         "primary_key": key_list(json_string(doc, [BEHAVIOR, "primaryKey"])),
         "url": json_string(doc, [SOURCE, "url"]),
         "username": json_string(doc, [SOURCE, "username"]),
-        "password_setting": json_string(doc, [SOURCE, "password"]),
+        "password_setting": F.when(password.rlike(ENV_VAR_NAME), password),  # never a plaintext secret
         "reader_query": json_string(doc, [COPY_SOURCE, "sqlReaderQuery"]),
         "partition_option": json_string(doc, [COPY_SOURCE, "partitionOption"]),
         "partition_column": json_string(doc, [COPY_SOURCE, "partitionColumnName"]),
@@ -175,7 +176,7 @@ def checked_configs(config: DataFrame) -> DataFrame:
     """
     parsed = config_settings(config)
     behavior = F.col("load_behavior")
-    known = F.col("is_valid_json") & behavior.isin(*LOAD_BEHAVIORS)
+    known = F.col("is_valid_json") & F.coalesce(behavior.isin(*LOAD_BEHAVIORS), F.lit(False))
     landing_key = ["file_system", "directory", "file_name", "source_schema", "source_table"]
     has_landing = known
     for k in landing_key:

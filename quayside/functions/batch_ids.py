@@ -21,7 +21,7 @@ NO_WATERMARK = "-1"
 
 # Exact shape of a batch id: fixed widths, hour 00-29 and minutes/seconds
 # 00-59 (impossible hours such as 24 are rejected by the timestamp builder).
-_BATCH_ID_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-2][0-9]-[0-5][0-9]-[0-5][0-9]$"
+_BATCH_ID_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-2][0-9]-[0-5][0-9]-[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -7,6 +7,7 @@ run, which is harmless for non-NULL keys because the upsert is idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -55,7 +56,8 @@ class TableSpec:
 
     @property
     def target_name(self) -> str:
-        return f"{self.target_schema}.{self.target_table}" if self.target_schema else self.target_table
+        """Name in the table store; sources may use the same schema and table names."""
+        return ".".join(part for part in (self.source_name, self.target_schema, self.target_table) if part)
 
     @classmethod
     def from_row(cls, row: Row) -> "TableSpec":
@@ -114,9 +116,10 @@ def read_source(lake: Lake, spec: TableSpec) -> DataFrame:
 
 def batch_dir(lake: Lake, spec: TableSpec, batch_id: str) -> str:
     """The landing folder of one batch of a configured table."""
-    return lake.landing.batch_dir(
+    folder = lake.landing.batch_dir(
         spec.file_system, spec.directory, spec.source_schema or "", spec.source_table, spec.partition_col, batch_id
     )
+    return f"{folder}/{spec.file_name}.parquet" if spec.file_name else folder
 
 
 def _set_aside(lake: Lake, name: str, rows: DataFrame) -> None:
@@ -127,10 +130,15 @@ def _set_aside(lake: Lake, name: str, rows: DataFrame) -> None:
         lake.store.publish(name, rows)
 
 
-def _mirror_to_database(lake: Lake, spec: TableSpec) -> None:
-    """Replace the database copy of the target from the published Parquet version, when one is configured."""
-    if lake.target_database is not None:
-        jdbc_table_writer(lake.store.read(spec.target_name), lake.target_database, spec.target_schema, spec.target_table).save()
+def _database_copy(lake: Lake, spec: TableSpec) -> Callable[[DataFrame], None] | None:
+    """Replaces the target's copy in the database, when one is configured.
+
+    It runs on the new version before readers see it: if the database refuses the
+    rows, the old target stays.
+    """
+    if lake.target_database is None:
+        return None
+    return lambda version: jdbc_table_writer(version, lake.target_database, spec.target_schema, spec.target_table).save()
 
 
 def _now() -> datetime:
@@ -147,8 +155,7 @@ def full_load(lake: Lake, spec: TableSpec, batch_id: str, extract_time: datetime
     extract = add_audit_columns(source if source is not None else read_source(lake, spec), batch_id, extract_time or _now())
     landed_at = land_batch(extract, batch_dir(lake, spec, batch_id))
     landed = read_landed_batch(lake.spark, landed_at)
-    lake.store.publish(spec.target_name, landed)
-    _mirror_to_database(lake, spec)
+    lake.store.publish(spec.target_name, landed, before_switch=_database_copy(lake, spec))
     return lake.store.read(spec.target_name)
 
 
@@ -187,7 +194,7 @@ def incremental_load(
         stage = keep_latest(stage, keys, [F.col(EXTRACT_TIME_COLUMN).desc()])
     bucket_by = (lake.target_buckets, keys) if lake.target_buckets else None
     if rebuild:
-        lake.store.publish(spec.target_name, bucketed_input(stage, bucket_by), bucket_by=bucket_by)
+        lake.store.publish(spec.target_name, bucketed_input(stage, bucket_by), bucket_by=bucket_by, before_switch=_database_copy(lake, spec))
     else:
         target = lake.store.read(spec.target_name)
         aligned = bucketed_input(align_to_target(stage, target.schema), bucket_by)
@@ -195,8 +202,7 @@ def incremental_load(
         if bucket_by is not None and lake.store.bucket_spec(spec.target_name) != bucket_by:
             # First write of this layout: the old target arrives unbucketed.
             merged = bucketed_input(merged, bucket_by)
-        lake.store.publish(spec.target_name, merged, bucket_by=bucket_by)
-    _mirror_to_database(lake, spec)
+        lake.store.publish(spec.target_name, merged, bucket_by=bucket_by, before_switch=_database_copy(lake, spec))
     return lake.store.read(spec.target_name)
 
 

@@ -44,21 +44,16 @@ def detail_orphans(details: DataFrame, parents: DataFrame, key: str = "order_id"
 
 
 def missed_late_rows(
-    source: DataFrame, target: DataFrame, landed: DataFrame, watermark_column: str, cutoff, key: str | None = None
+    source: DataFrame, target: DataFrame, landed: DataFrame, watermark_column: str, cutoff
 ) -> DataFrame:
     """Source rows behind the cutoff (or with no watermark) whose values never arrived.
 
     A row counts as arrived when the target or the landing holds a row equal
     in every source column (NULL equals NULL).  Such rows need a look-back or
-    a full reload.  Only target and landing rows of late keys (``key``, the
-    first source column by default) take part in the comparison.
+    a full reload.
     """
     columns = source.columns
-    key = columns[0] if key is None else key
     late = source.where(F.col(watermark_column).isNull() | (F.col(watermark_column) < cutoff))
-    late_keys = late.select(key).distinct()
-    arrived = (
-        target.select(*columns).unionByName(landed.select(*columns)).join(late_keys, key, "left_semi")
-    )
+    arrived = target.select(*columns).unionByName(landed.select(*columns))
     cond = [late[c].eqNullSafe(arrived[c]) for c in columns]
     return late.join(arrived, cond, "left_anti").select(*columns)

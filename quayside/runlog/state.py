@@ -87,23 +87,19 @@ def record_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     return kept.select(*LOG_COLUMNS).unionByName(outcomes)
 
 
-def apply_recorded_parts(base: DataFrame, parts: list[DataFrame]) -> DataFrame:
+def apply_recorded_parts(base: DataFrame, parts: DataFrame | None) -> DataFrame:
     """The log after outcome parts were recorded in order on top of ``base``.
 
-    Each part replaces the rows of its (source, table, batch) triples, in
-    ``base`` and in earlier parts.  Parts are small (one row per loaded
-    table), so the replacement is an anti join against a small key set that
-    adaptive execution broadcasts; ``base`` is never shuffled.
+    ``parts`` holds the rows of all parts, with the part's number in ``__part``.  The
+    newest part's row replaces those of its (source, table, batch) in ``base`` and in
+    earlier parts.  The plan is the same for one part and for hundreds.
     """
-    if not parts:
+    if parts is None:
         return base.select(*LOG_COLUMNS)
-    tagged = parts[0].select(*LOG_COLUMNS).withColumn("__part", F.lit(0))
-    for i, part in enumerate(parts[1:], start=1):
-        tagged = tagged.unionByName(part.select(*LOG_COLUMNS).withColumn("__part", F.lit(i)))
-    newest = tagged.groupBy(*TRIPLE).agg(F.max("__part").alias("__part"))
-    recorded = tagged.join(newest, [*TRIPLE, "__part"], "left_semi").select(*LOG_COLUMNS)
+    newest = parts.groupBy(*TRIPLE).agg(F.max(F.struct("__part", "status", "last_success_exec_date")).alias("__newest"))
+    recorded = newest.select(*PAIR, "__newest.status", "exec_date", "__newest.last_success_exec_date")
     kept = base.select(*LOG_COLUMNS).join(newest.select(*TRIPLE), TRIPLE, "left_anti")
-    return kept.select(*LOG_COLUMNS).unionByName(recorded)
+    return kept.select(*LOG_COLUMNS).unionByName(recorded.select(*LOG_COLUMNS))
 
 
 def record_success(log: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -16,13 +16,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.sinks import fs
 
 POINTER = "_current"
+#: Number of the appended part that a row comes from.
+PART = "__part"
 
 
 def _safe(name: str) -> str:
@@ -59,12 +63,14 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The current version, with any appended parts (a bag union)."""
         base, parts = self.read_parts(name)
-        for part in parts:
-            base = base.unionByName(part)
-        return base
+        return base if parts is None else base.unionByName(parts.drop(PART))
 
-    def read_parts(self, name: str) -> tuple[DataFrame, list[DataFrame]]:
-        """(current version, appended parts in append order)."""
+    def read_parts(self, name: str) -> tuple[DataFrame, DataFrame | None]:
+        """(current version, rows of all appended parts or None).
+
+        However many parts there are, they are one scan; the column ``PART`` numbers
+        them in append order.
+        """
         value = self._pointer_value(name)
         if value is None:
             raise FileNotFoundError(f"table {name!r} does not exist")
@@ -72,7 +78,11 @@ class TableStore:
             base = self._read_bucketed(value["path"], value["buckets"], value["bucket_columns"])
         else:
             base = self.spark.read.parquet(value["path"])
-        return base, [self.spark.read.parquet(p) for p in value.get("appended", [])]
+        parts = value.get("appended", [])
+        if not parts:
+            return base, None
+        number = F.regexp_extract(F.col("_metadata.file_path"), r"/a-(\d+)-[0-9a-f]+/[^/]*$", 1).cast("int")
+        return base, self.spark.read.parquet(*parts).withColumn(PART, number)
 
     def append(self, name: str, df: DataFrame) -> str:
         """Add rows as a new part of the current version without rewriting it.
@@ -84,7 +94,7 @@ class TableStore:
         value = self._pointer_value(name)
         if value is None:
             raise FileNotFoundError(f"table {name!r} does not exist")
-        part = f"{self.folder(name)}/a-{uuid.uuid4().hex}"
+        part = f"{self.folder(name)}/a-{len(value.get('appended', []))}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(part)
         self._switch(name, {**value, "appended": list(value.get("appended", [])) + [part]})
         return part
@@ -126,6 +136,7 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         bucket_by: tuple[int, list[str]] | None = None,
+        before_switch: Callable[[DataFrame], None] | None = None,
     ) -> str:
         """Write ``df`` as a new version, then switch the pointer to it in one step.
 
@@ -133,7 +144,8 @@ class TableStore:
         key; rows should arrive hash-partitioned by the same key into the same
         number of partitions (as :func:`bucketed_input` arranges) so each task
         writes one file per bucket.  Returns the version folder.  The old
-        version is left for readers still using it.
+        version is left for readers still using it.  ``before_switch`` is called with
+        the new version while readers still see the old one; if it fails, they go on to.
         """
         version = f"{self.folder(name)}/v-{uuid.uuid4().hex}"
         if bucket_by is None:
@@ -141,6 +153,8 @@ class TableStore:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(version)
+            if before_switch:
+                before_switch(self.spark.read.parquet(version))
             self._switch(name, {"path": version})
             return version
         buckets, columns = int(bucket_by[0]), list(bucket_by[1])
@@ -153,6 +167,8 @@ class TableStore:
         finally:
             # An external table: dropping its catalog entry keeps the files.
             self.spark.sql(f"DROP TABLE IF EXISTS `{alias}`")
+        if before_switch:
+            before_switch(self.spark.read.parquet(version))
         self._switch(name, {"path": version, "buckets": buckets, "bucket_columns": columns})
         return version
 

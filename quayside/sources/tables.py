@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Environment-variable names accepted as password settings.
-_ENV_NAME = re.compile(r"^[A-Z][A-Z0-9_]*$")
+_ENV_NAME = re.compile(r"[A-Z][A-Z0-9_]*")
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class JdbcSource:
         """The password, read from the environment variable the config names."""
         if not self.password_env:
             return None
-        if not _ENV_NAME.match(self.password_env):
+        if not _ENV_NAME.fullmatch(self.password_env):
             # The setting is not a variable name (it may be a plaintext secret): never echo it.
             raise ValueError("the password setting must name an environment variable")
         value = os.environ.get(self.password_env)

@@ -228,3 +228,17 @@ def test_register_tables_numbers_accepted_rows(spark):
     accepted, rejected = control.register_tables(config, new)
     assert [(r.id, r.source_name, r.table_name) for r in accepted.collect()] == [(10, "t", "a"), (11, "t", "b")]
     assert sorted(r.seq for r in rejected.collect()) == [2, 4]
+
+
+def test_absent_behaviour_and_odd_passwords(spark):
+    import json
+
+    from quayside.config.control import config_settings, mask_config_secrets, validate_configs
+
+    # Passwords made up for the test.
+    settings = [{"SourceObjectSettings": {"password": p}, "DataLoadingBehaviorSettings": b} for p, b in [
+        ("ERP_PASSWORD", {}), ("HUNTER2\n", {"dataLoadingBehavior": None}), ("hunter2", {"dataLoadingBehavior": 1})]]
+    config = spark.createDataFrame([(i, "s", f"t{i}", json.dumps(c)) for i, c in enumerate(settings)], "id long, source_name string, table_name string, config string")
+    assert {r.reason for r in validate_configs(config).collect()} == {"unknown_behavior"}
+    assert [r.had_secret for r in mask_config_secrets(config).orderBy("id").collect()] == [False, True, True]
+    assert [r.password_setting for r in config_settings(config).orderBy("id").collect()] == ["ERP_PASSWORD", None, None]

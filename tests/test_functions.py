@@ -93,3 +93,10 @@ def test_batch_ids_sort_like_times(spark):
     by_text = [r.v for r in df.orderBy("v").collect()]
     by_time = [r.v for r in df.orderBy(parse_batch_id("v")).collect()]
     assert by_text == by_time
+
+
+def test_batch_id_with_a_line_feed_is_not_one(spark):
+    from quayside.functions.batch_ids import is_batch_id
+
+    row = spark.createDataFrame([("2026-01-01-02-00-00\n", "2026-01-01-02-00-00")], "a string, b string").select(is_batch_id("a"), is_batch_id("b"))
+    assert tuple(row.first()) == (False, True)

@@ -2,6 +2,8 @@ import json
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from quayside.jobs.lake import Lake
 from quayside.jobs.orchestrate import ingest_source, retry_failed_tables
 from quayside.plans.batch import ingest_plan, list_tables_to_ingest, resolve_batch
@@ -146,11 +148,24 @@ def test_recorded_parts_equal_successive_rewrites(spark, scratch):
     part1 = spark.createDataFrame([("s1", "b", "Failed", B2, B1), ("s1", "d", "Success", B2, B2)], LOG)
     part2 = spark.createDataFrame([("s1", "b", "Success", B2, B2), ("s2", "x", "Failed", B3, B2)], LOG)
     rewritten = record_outcomes(record_outcomes(base, part1), part2)
-    assert sorted(apply_recorded_parts(base, [part1, part2]).collect()) == sorted(rewritten.collect())
+    numbered = part1.withColumn("__part", F.lit(0)).unionByName(part2.withColumn("__part", F.lit(1)))
+    assert sorted(apply_recorded_parts(base, numbered).collect()) == sorted(rewritten.collect())
     lake = Lake.at(spark, f"{scratch}/lake")
     lake.store.publish(lake.log_table, base)
     lake.store.append(lake.log_table, part1)
     lake.store.append(lake.log_table, part2)
     assert sorted(lake.log().collect()) == sorted(rewritten.collect())
     assert sorted(lake.compact_log().collect()) == sorted(rewritten.collect())
-    assert lake.store.read_parts(lake.log_table)[1] == []
+    assert lake.store.read_parts(lake.log_table)[1] is None
+
+
+def test_log_plan_does_not_grow_with_its_parts(spark, scratch):
+    lake = Lake.at(spark, f"{scratch}/lake")
+    lake.store.publish(lake.log_table, spark.createDataFrame(LOG_ROWS, LOG))
+    scans = []
+    for day in range(1, 13):
+        batch = f"2030-01-{day:02d}-00-00-00"
+        lake.store.append(lake.log_table, spark.createDataFrame([("s1", "b", "Success", batch, batch)], LOG))
+        scans.append(lake.log()._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+    assert len(set(scans)) == 1
+    assert lake.log().where("exec_date >= '2030'").count() == 12
