@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.slices import text_slices
-from quayside.llm.storage import written
+from quayside.llm.storage import written, written_for_now
 
 #: Copies have the same sum.
 TEXT_SUM = "md5(cast(coalesce(text, '') AS binary))"
@@ -48,19 +48,27 @@ def with_shared_marks(docs: DataFrame, marks: Callable[[pa.Array], tuple[np.ndar
 
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", F.expr(TEXT_SUM).alias("text_sum"), rest.alias("row"))
-    rows = written(docs.select("doc_id", "text", "text_sum").mapInArrow(collect, "doc_id long, text_sum string, marks array<long>, again array<boolean>"), "marks")
+    found = docs.select("doc_id", "text", "text_sum").mapInArrow(collect, "doc_id long, text_sum string, marks array<long>, again array<boolean>")
+    with written_for_now(found, "marks") as rows:
+        # Written before the texts are joined to it, so that marks and texts never take room together.
+        known = written(_known_texts(rows, within), "shared-marks")
+    copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
+    return docs.join(known, "text_sum", "left").select(
+        "doc_id", "text", "row", "variant", copy.alias("copy"), F.when(~copy, F.col("shared")).alias("shared")
+    )
+
+
+def _known_texts(rows: DataFrame, within: bool) -> DataFrame:
+    """Texts that have copies or shared marks: text_sum, variant, their smallest id and the marks."""
     # One row stands for all copies of a text.
-    firsts = rows.groupBy("text_sum").agg(F.min("doc_id").alias("first_id"))
+    firsts = rows.groupBy("text_sum").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     alone = firsts.join(rows, "text_sum").where("doc_id = first_id").dropDuplicates(["text_sum", "doc_id"])
     each = alone.select("doc_id", F.expr(VARIANT).alias("variant"), F.explode(F.arrays_zip("marks", "again")).alias("m")).select("doc_id", "variant", F.col("m.marks").alias("mark"), "m.again")
     common = each.groupBy("mark").agg(F.count("*").alias("texts"), F.max("again").alias("again"))
     common = common.where((F.col("texts") > 1) | F.col("again") if within else F.col("texts") > 1)
     shared = each.join(common.select("mark"), "mark").groupBy("doc_id", "variant").agg(F.collect_list("mark").alias("shared"))
     known = firsts.withColumn("variant", F.expr(VARIANT)).join(shared.withColumnRenamed("doc_id", "first_id"), ["first_id", "variant"], "left")
-    copy = F.col("doc_id") > F.col("first_id")
-    return docs.join(known, "text_sum").select(
-        "doc_id", "text", "row", "variant", copy.alias("copy"), F.when(~copy, F.col("shared")).alias("shared")
-    )
+    return known.where("shared IS NOT NULL OR first_id < last_id").select("text_sum", "first_id", "variant", "shared")
 
 
 def without_spans(marked: DataFrame, spans: DataFrame, units: Callable[[bytes], int], least: int) -> DataFrame:

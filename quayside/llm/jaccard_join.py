@@ -180,8 +180,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     chosen = open_.select("node", F.col("one.doc_id").alias("id"), F.col("one.text_sum").alias("sum"))
     texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sum") == F.col("sum"))).select("node", "text")
     sets = written(texts.mapInArrow(whole, "node long, size long, tokens array<long>").dropDuplicates(["node"]), "shingle-sets")
-    groups = named.join(linked_nodes(sets, percent), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    least = groups.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
+    links = written(linked_nodes(sets, percent), "links")
+    groups = written(named.join(links, "node", "left").withColumn("group", F.coalesce("component", "node")), "groups")
+    # A table of its own, so that Spark can split a large group's join.
+    several = groups.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
+    least = written(several.select("group", "least"), "smallest-ids")
     return groups.join(least, "group", "left").select("doc_id", "text_sum", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 

@@ -112,6 +112,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     searched = marked.where("shared IS NOT NULL").select("doc_id", "variant", "text", "shared")
     found = searched.mapInArrow(windows, "window long, doc_id long, variant int, start int, end int")
     first = found.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    first = written(first.select("window", "first_id"), "repeated-windows")  # a table of its own, so that Spark can split a frequent window's join
     spans = found.join(first, "window").where("doc_id > first_id")
     left = without_spans(marked, spans, lambda data: len(data.split()), window)
     columns = [F.col("kept").cast("string").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from quayside.session import work_dir
@@ -18,8 +21,22 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs no recomputation, and a result used twice is computed once.
     The shuffle files that led to it are not needed again and make room at once.
     """
+    return _write(df, work_dir(df.sparkSession, purpose))
+
+
+@contextmanager
+def written_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`written`, but the files make room when the ``with`` block ends."""
+    context, path = df.sparkSession.sparkContext, work_dir(df.sparkSession, purpose)
+    try:
+        yield _write(df, path)
+    finally:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = work_dir(spark, purpose)
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
