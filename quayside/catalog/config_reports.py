@@ -66,6 +66,11 @@ def landing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.conflicting_landing_paths(table(spark, data_dir, "control_config"))
 
 
+def target_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configs that would write a target table which an earlier config of their source writes."""
+    return control.target_conflicts(control.config_settings(table(spark, data_dir, "control_config")))
+
+
 def erp_core_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The config rows of source erp_core."""
     return control.lookup_config(table(spark, data_dir, "control_config"), SOURCE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.catalog.erp_core import LANDED_ORDERS_DDL, ORDERS_TARGET, erp_lake
-from quayside.operators import dedup, landing
+from quayside.operators import dedup, history, landing
 from quayside.sinks.tables import TableStore
 from quayside.session import work_dir
 
@@ -49,6 +49,11 @@ def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.change_classification(landed_orders(spark, data_dir))
 
 
+def order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every landed order, with the batches between which it was valid."""
+    return history.version_history(landed_orders(spark, data_dir))
+
+
 def approx_batch_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and customers per landed batch."""
     return landing.approx_distinct_keys_per_batch(landed_orders(spark, data_dir))

@@ -27,6 +27,14 @@ from quayside.sources.tables import read_landed_batch
 from quayside.streaming import landed as streams
 
 
+#: The general ledger: documents are numbered within each company.
+LEDGER = loads.TableSpec(
+    source_name=SOURCE, table_name="ledger", load_behavior="incr", source_schema="finance", source_table="ledger",
+    file_system="raw", directory=SOURCE, file_name=None, partition_col="exec_date",
+    target_schema="dest_finance", target_table="ledger", watermark_column="ModifiedDate", primary_key=("CompanyCode", "DocNo"),
+)
+
+
 def _spec(lake, table_name):
     return orchestrate.table_specs(lake.config(), SOURCE, [table_name])[table_name]
 
@@ -43,6 +51,20 @@ def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.incremental_load(lake, _spec(lake, "orders"), RUN_BATCH_ID, LAST_SUCCESS, False, RUN_EXTRACT_TIME)
 
 
+def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of the ledger since the last success, upserted by company and document number."""
+    lake = erp_lake(spark, data_dir, "ledger-load", with_orders_target=False)
+    lake.store.adopt(LEDGER.target_name, f"{data_dir.rstrip('/')}/tgt_ledger.parquet")
+    source = table(spark, data_dir, "src_ledger")
+    return loads.incremental_load(lake, LEDGER, RUN_BATCH_ID, LAST_SUCCESS, False, RUN_EXTRACT_TIME, source)
+
+
+def orders_without_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders target without the orders deleted at the source, which go to an archive table."""
+    lake = erp_lake(spark, data_dir, "sync-deletes")
+    return loads.sync_source_deletes(lake, ORDERS_TARGET, table(spark, data_dir, "src_orders"), "order_id")
+
+
 def orders_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of erp_core orders: every source row, the target rebuilt."""
     lake = erp_lake(spark, data_dir, "first-load")

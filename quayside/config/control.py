@@ -161,6 +161,19 @@ def conflicting_landing_paths(config: DataFrame) -> DataFrame:
     )
 
 
+def target_conflicts(settings: DataFrame) -> DataFrame:
+    """Configs whose target table a smaller id of the same source already writes.
+
+    ``settings`` comes from :func:`config_settings`; configs without a valid document, a
+    known load behaviour or a full target name do not count.  ``kept_id`` keeps the target.
+    """
+    target = ["source_name", "target_schema", "target_table"]
+    known = settings.where(F.col("is_valid_json") & F.col("load_behavior").isin(*LOAD_BEHAVIORS))
+    rows = known.select("id", "table_name", *target).dropna(subset=target)
+    kept = rows.groupBy(*target).agg(F.min("id").alias("kept_id"))
+    return rows.join(kept, target).where("id > kept_id").select("id", "source_name", "table_name", "target_schema", "target_table", "kept_id")
+
+
 def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 

@@ -18,6 +18,7 @@ from quayside.functions.batch_ids import NO_WATERMARK
 from quayside.jobs.lake import Lake
 from quayside.operators.audit import EXTRACT_TIME_COLUMN, add_audit_columns
 from quayside.operators.dedup import keep_latest
+from quayside.operators.history import split_deleted
 from quayside.operators.landing import split_bad_rows
 from quayside.operators.merge import upsert
 from quayside.operators.schema import align_to_target
@@ -206,6 +207,20 @@ def incremental_load(
     return lake.store.read(spec.target_name)
 
 
+def sync_source_deletes(lake: Lake, target_name: str, source: DataFrame, key: str) -> DataFrame:
+    """Move the target rows whose key is gone from the complete ``source`` to ``archive.{target_name}``.
+
+    The archive is written before the rows leave the target and holds every row once,
+    so a job that stopped in between can run again.
+    """
+    store, archive = lake.store, f"archive.{target_name}"
+    kept, removed = split_deleted(store.read(target_name), source, key)
+    store.publish(archive, upsert(store.read(archive), removed, key) if store.exists(archive) else removed)
+    buckets = store.bucket_spec(target_name)
+    store.publish(target_name, bucketed_input(kept, buckets), bucket_by=buckets)
+    return store.read(target_name)
+
+
 def load_table(lake: Lake, spec: TableSpec, batch_id: str, watermark: str, first_load: bool, extract_time: datetime | None = None) -> DataFrame:
     """Run the load the config asks for."""
     spec.check()

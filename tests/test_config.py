@@ -242,3 +242,18 @@ def test_absent_behaviour_and_odd_passwords(spark):
     assert {r.reason for r in validate_configs(config).collect()} == {"unknown_behavior"}
     assert [r.had_secret for r in mask_config_secrets(config).orderBy("id").collect()] == [False, True, True]
     assert [r.password_setting for r in config_settings(config).orderBy("id").collect()] == ["ERP_PASSWORD", None, None]
+
+
+def test_second_config_of_a_target_is_rejected(spark):
+    def config(schema="dest", table="t", behavior="full"):
+        sink = {"targetSchema": schema, "targetTable": table}
+        return json.dumps({"SinkObjectSettings": sink, "DataLoadingBehaviorSettings": {"dataLoadingBehavior": behavior}})
+
+    rows = [
+        (1, "a", "bad", config(behavior="Full")), (2, "a", "first", config()), (3, "a", "second", config(behavior="incr")),
+        (4, "b", "other source", config()), (5, "a", "other case", config(table="T")), (6, "a", "no table", config(table=None)),
+        (7, None, "no source", config()), (8, None, "no source either", config()), (9, "a", "not JSON", "{"),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, source_name string, table_name string, config string")
+    got = control.target_conflicts(control.config_settings(df)).collect()
+    assert [tuple(r) for r in got] == [(3, "a", "second", "dest", "t", 2)]

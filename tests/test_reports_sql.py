@@ -68,6 +68,9 @@ CASES = [
     (lj.orders_incremental_load, "orders_incremental_load"),
     (lj.orders_table_ingest, "orders_table_ingest_log"),
     (lj.erp_core_source_ingest, "erp_core_source_outcomes"),
+    (lj.ledger_incremental_load, "ledger_incremental_load"),
+    (lj.orders_without_deleted, "orders_without_deleted"),
+    (lr.order_versions, "order_versions"),
     (lr.orders_target_duplicate_keys, "orders_target_duplicate_keys"),
     (lr.days_without_landing, "days_without_landing"),
     (rr.days_without_batches, "days_without_batches"),
