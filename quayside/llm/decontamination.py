@@ -2,7 +2,8 @@
 
 If an item with at most k edits stands in a text and the item is cut into k + 1 pieces,
 one piece at least is untouched.  All pieces are looked up exactly, in one pass over
-each text; around every hit, Myers' bit-parallel distance verifies the whole item.
+each text.  Around every hit, Myers' bit-parallel distance verifies two pieces, then
+about four, and so on up to the whole item, so hits by chance cost little.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.slices import text_slices
 
-#: Shorter pieces would be hit by chance all the time.
-PIECE = 16
+#: Shorter items are not searched for.
+SHORTEST = 16
 HITS = "doc_id long, item_id long, distance int, start long"
 
 
@@ -27,7 +28,25 @@ def plain(text: str | None) -> str:
 
 
 def edit_budget(length: int, max_edits: float) -> int:
-    return max(0, min(int(max_edits * length), length // PIECE - 1))
+    """Edits allowed in an item; one character at least must be left of it."""
+    return min(int(max_edits * length + 1e-9), length - 1)
+
+
+def pieces_of(length: int, edits: int) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
+    """(start, end, spans) of edits + 1 pieces of an item; spans are the parts around a piece, the whole item last.
+
+    Each span is (start, end, edits), with one edit less than it has pieces.  Halving an
+    item with no more edits than that leaves a half of which the same is true, down to an
+    untouched piece; so around that piece every span stays within its edits.
+    """
+    cuts = [length * k // (edits + 1) for k in range(edits + 2)]
+    for piece in range(edits + 1):
+        low, high, spans = 0, edits + 1, [(0, length, edits)]
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (low, middle) if piece < middle else (middle, high)
+            spans.append((cuts[low], cuts[high], high - low - 1))
+        yield cuts[piece], cuts[piece + 1], spans[:-1][::-1] or spans
 
 
 def best_match(item: str, text: str) -> tuple[int, int]:
@@ -52,20 +71,21 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
-def matches(text: str, items: list[tuple[int, str]], pieces, max_edits: float) -> Iterator[tuple[int, int, int]]:
+def matches(text: str, items: list[tuple[int, str]], pieces) -> Iterator[tuple[int, int, int]]:
     """(item id, distance, start) of the best match of every item that the text holds."""
     found: dict[int, tuple[int, int]] = {}
     tried: dict[int, int] = {}
     for end, hits in pieces.iter(text):
-        for number, offset, size in hits:
-            item = items[number][1]
-            budget = edit_budget(len(item), max_edits)
-            start = end + 1 - size - offset
-            if found.get(number, (1,))[0] == 0 or number in tried and abs(start - tried[number]) <= budget // 2:
+        for number, offset, spans in hits:
+            item, budget = items[number][1], spans[-1][2]
+            start = end + 1 - offset
+            if found.get(number, (1,))[0] == 0 or number in tried and abs(start - tried[number]) <= budget:
+                continue
+            if any(best_match(item[a:b], text[max(0, start + a - edits) : start + b + edits])[0] > edits for a, b, edits in spans[:-1]):
                 continue
             tried[number] = start
-            low = max(0, start - budget)
-            distance, stop = best_match(item, text[low : start + len(item) + budget])
+            low = max(0, start - 2 * budget)  # also holds what the skipped hits next to this one could match
+            distance, stop = best_match(item, text[low : start + len(item) + 2 * budget])
             if distance <= budget:
                 found[number] = min(found.get(number, (distance, low + stop)), (distance, low + stop))
     for number, (distance, stop) in found.items():
@@ -77,26 +97,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  Case and white space
     do not count; start is in characters of the text without them.  At most
-    ``max_edits`` of an item's characters may differ (fewer in short items, none below 32).
+    ``max_edits`` of an item's characters may differ.
     Null items and those below 16 characters are too short to tell and never match.  A
     large benchmark is searched in blocks of about ``block`` items, so each task holds one block.
     """
-    usable = benchmark.select("item_id", "text").where(F.length("text") >= PIECE).distinct()
+    usable = benchmark.select("item_id", "text").where(F.length("text") >= SHORTEST).distinct()
     blocks = max(1, math.ceil(usable.count() / block))
     found = None
     for number in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        items = [(r.item_id, p) for r in rows if len(p := plain(r.text)) >= PIECE]
+        items = [(r.item_id, p) for r in rows if len(p := plain(r.text)) >= SHORTEST]
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             import ahocorasick
 
-            of_piece: dict[str, list[tuple[int, int, int]]] = {}
+            of_piece: dict[str, list[tuple[int, int, list[tuple[int, int, int]]]]] = {}
             for n, (_, item) in enumerate(items):
-                count = edit_budget(len(item), max_edits) + 1
-                cuts = [len(item) * k // count for k in range(count + 1)]
-                for a, b in zip(cuts, cuts[1:]):
-                    of_piece.setdefault(item[a:b], []).append((n, a, b - a))
+                for a, b, spans in pieces_of(len(item), edit_budget(len(item), max_edits)):
+                    of_piece.setdefault(item[a:b], []).append((n, b, spans))
             pieces = ahocorasick.Automaton()
             for piece, hits in of_piece.items():
                 pieces.add_word(piece, hits)
@@ -106,7 +124,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
                     (doc, *hit)
                     for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
                     if text and of_piece
-                    for hit in matches(plain(text), items, pieces, max_edits)
+                    for hit in matches(plain(text), items, pieces)
                 ]
                 columns = list(zip(*hits)) or [[]] * 4
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int64())

@@ -218,6 +218,21 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert set(got) == {(1, 1), (2, 1)} and got[1, 1] == 0 and 0 < got[2, 1] <= 4
 
 
+def test_benchmark_items_are_found_up_to_the_full_share_of_edits(spark):
+    # Texts damaged for the test: edits spread evenly, so no long part of the item is left whole.
+    item = prose(7, 60)
+    most = len(item) // 10
+
+    def damaged(edits: int) -> str:
+        places = {len(item) * (2 * k + 1) // (2 * edits) for k in range(edits)}
+        return prose(8, 30) + " " + "".join("z" if i in places else c for i, c in enumerate(item)) + " " + prose(9, 30)
+
+    docs = spark.createDataFrame([(n, damaged(n)) for n in (most // 2, most - 1, most, most + 1)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: r.distance for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert got == {n: n for n in (most // 2, most - 1, most)}
+
+
 def test_bit_parallel_distance_equals_the_table():
     rng = np.random.default_rng(3)
     for _ in range(50):
