@@ -9,6 +9,8 @@ about four, and so on up to the whole item, so hits by chance cost little.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 
 from quayside.llm.slices import text_slices
 
-#: Shorter items are not searched for.
-SHORTEST = 16
+#: Shorter items stand inside longer words by chance, so they must be whole words.
+SHORT = 16
+#: Thai to Khmer, Japanese and Chinese are written without spaces: any letter may begin or end a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 HITS = "doc_id long, item_id long, distance int, start long"
 
 
@@ -71,6 +75,20 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def between_words(text: str, place: int) -> bool:
+    """Whether no word goes on from before the place to after it."""
+    return not 0 < place < len(text) or any(unicodedata.category(c)[0] not in "LMN" or UNSPACED.match(c) for c in text[place - 1 : place + 1])
+
+
+def best_words(item: str, text: str, start: int, budget: int) -> tuple[int, int]:
+    """As :func:`best_match`, for whole words that begin and end within ``budget`` of where the item would."""
+    ends = [e for e in range(start + len(item) - budget, min(len(text), start + len(item) + budget) + 1) if between_words(text, e)]
+    starts = [s for s in range(max(0, start - budget), start + budget + 1) if ends and between_words(text, s)]
+    wall = "\n" * (budget + 1)  # in neither text; keeps the match from leaving out ends of the words
+    spans = [(best_match(wall + item + wall, wall + text[s:e] + wall)[0], e) for s in starts for e in ends if s < e]
+    return min(spans, default=(len(item), 0))
+
+
 def matches(text: str, items: list[tuple[int, str]], pieces) -> Iterator[tuple[int, int, int]]:
     """(item id, distance, start) of the best match of every item that the text holds."""
     found: dict[int, tuple[int, int]] = {}
@@ -79,13 +97,18 @@ def matches(text: str, items: list[tuple[int, str]], pieces) -> Iterator[tuple[i
         for number, offset, spans in hits:
             item, budget = items[number][1], spans[-1][2]
             start = end + 1 - offset
-            if found.get(number, (1,))[0] == 0 or number in tried and abs(start - tried[number]) <= budget:
+            if found.get(number, (1,))[0] == 0:
+                continue
+            if len(item) < SHORT:
+                low, (distance, stop) = 0, best_words(item, text, start, budget)
+            elif number in tried and abs(start - tried[number]) <= budget:
                 continue
-            if any(best_match(item[a:b], text[max(0, start + a - edits) : start + b + edits])[0] > edits for a, b, edits in spans[:-1]):
+            elif any(best_match(item[a:b], text[max(0, start + a - edits) : start + b + edits])[0] > edits for a, b, edits in spans[:-1]):
                 continue
-            tried[number] = start
-            low = max(0, start - 2 * budget)  # also holds what the skipped hits next to this one could match
-            distance, stop = best_match(item, text[low : start + len(item) + 2 * budget])
+            else:
+                tried[number] = start
+                low = max(0, start - 2 * budget)  # also holds what the skipped hits next to this one could match
+                distance, stop = best_match(item, text[low : start + len(item) + 2 * budget])
             if distance <= budget:
                 found[number] = min(found.get(number, (distance, low + stop)), (distance, low + stop))
     for number, (distance, stop) in found.items():
@@ -97,16 +120,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  Case and white space
     do not count; start is in characters of the text without them.  At most
-    ``max_edits`` of an item's characters may differ.
-    Null items and those below 16 characters are too short to tell and never match.  A
-    large benchmark is searched in blocks of about ``block`` items, so each task holds one block.
+    ``max_edits`` of an item's characters may differ.  Items below 16 characters match
+    whole words only; null and blank ones never match.  A large benchmark is searched in
+    blocks of about ``block`` items, so each task holds one block.
     """
-    usable = benchmark.select("item_id", "text").where(F.length("text") >= SHORTEST).distinct()
+    usable = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     blocks = max(1, math.ceil(usable.count() / block))
     found = None
     for number in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        items = [(r.item_id, p) for r in rows if len(p := plain(r.text)) >= SHORTEST]
+        items = [(r.item_id, p) for r in rows if (p := plain(r.text))]
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             import ahocorasick

@@ -233,6 +233,15 @@ def test_benchmark_items_are_found_up_to_the_full_share_of_edits(spark):
     assert got == {n: n for n in (most // 2, most - 1, most)}
 
 
+def test_short_benchmark_items_match_whole_words(spark):
+    # Questions and answers made up for the test.
+    items = [(1, "Cat"), (2, "42"), (3, "in the library"), (4, "東京"), (5, " "), (6, None), (7, "why?")]
+    texts = [(1, "The cat, 42."), (2, "concatenate 142 cats"), (3, "I was in the librery today"), (4, "within the library"), (5, "東京都"), (6, "cat"), (7, "But why? Cats."), (8, "")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.distance for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert got == {(1, 1): 0, (1, 2): 0, (3, 3): 1, (5, 4): 0, (6, 1): 0, (7, 7): 0}
+
+
 def test_bit_parallel_distance_equals_the_table():
     rng = np.random.default_rng(3)
     for _ in range(50):
