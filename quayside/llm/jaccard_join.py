@@ -5,7 +5,8 @@ cannot link to anything and drops out early.  For the others, sharing one of the
 rarest shingles is necessary for a link; that puts them into clusters.  Inside a
 cluster each set is searched for with DivideSkip: the short inverted lists of its
 shingles are merged and counted, and only candidates that the long lists could still
-bring to the required overlap are probed there by binary search.
+bring to the required overlap are probed there by binary search; where they are many,
+the long lists are merged too.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from quayside.llm.word_hashes import hash_words, joined, mixed, window_hashes
 
 #: Clusters with more shingles than this are joined by Spark instead of in one task.
 CLUSTER_SHINGLES = 5_000_000
+#: Looking into one candidate takes as long as counting so many entries of lists.
+PROBE = 2000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -52,8 +55,8 @@ def set_name(tokens: np.ndarray) -> int | None:
     return int(mixed(np.array([mixed(tokens).sum() + np.uint64(len(tokens))])).view(np.int64)[0]) if len(tokens) else None
 
 
-def divide_skip(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Smallest index that each set is connected to by overlaps of ``percent`` of the union."""
+def divide_skip(sets: list[np.ndarray], percent: int, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest index that each set is connected to by overlaps of ``percent`` of the union, and the copies of all sets it overlaps so."""
     n, parent = len(sets), np.arange(len(sets))
 
     def root(i: int) -> int:
@@ -61,36 +64,49 @@ def divide_skip(sets: list[np.ndarray], percent: int) -> np.ndarray:
             parent[i] = i = parent[parent[i]]
         return i
 
-    order = sorted(range(n), key=lambda i: len(sets[i]))
+    order = np.array(sorted(range(n), key=lambda i: len(sets[i])))
     sizes = np.array([len(sets[i]) for i in order])
-    tokens = np.concatenate([sets[i] for i in order])
-    by_token = np.argsort(tokens, kind="stable")
-    owner, sorted_tokens = np.repeat(np.arange(n), sizes)[by_token], tokens[by_token]
-    for x in range(1, n):
-        mine = sets[order[x]]
-        low = int(np.searchsorted(sizes, -(-percent * len(mine) // 100)))
-        if low >= x:
-            continue
-        start, end = np.searchsorted(sorted_tokens, mine, "left"), np.searchsorted(sorted_tokens, mine, "right")
+    _, names = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    ends = np.cumsum(sizes)
+    owner, lists = np.repeat(np.arange(n), sizes)[np.argsort(names, kind="stable")], np.bincount(names)
+    begin, filled = np.cumsum(lists) - lists, np.zeros(len(lists), np.int64)  # each list holds the smaller sets so far
+    links = np.zeros(n, np.int64)
+
+    def counted(tokens: np.ndarray, x: int) -> np.ndarray:
+        runs = filled[tokens]
+        merged = owner[np.repeat(begin[tokens] - np.cumsum(runs) + runs, runs) + np.arange(int(runs.sum()))]
+        return np.bincount(merged, minlength=x)
+
+    for x in range(n):
+        mine, tokens = sets[order[x]], names[ends[x] - sizes[x] : ends[x]]
+        length = filled[tokens]
         needed = -(-percent * len(mine) // 100)  # by any smaller set
-        length = end - start
+        low = int(np.searchsorted(sizes, needed))
+        if low >= x or not length.any():
+            filled[tokens] += 1
+            continue
         # The longest lists are put off; more of them the more overlap is needed.
         put_off = int(needed / (0.01 * np.log2(length.max() + 1) + 1)) if length.max() > 8 else 0
         by_length = np.argsort(length, kind="stable")
-        short, long = by_length[: len(mine) - put_off], mine[np.sort(by_length[len(mine) - put_off :])]
-        runs = length[short]
-        merged = owner[np.repeat(start[short] - np.cumsum(runs) + runs, runs) + np.arange(int(runs.sum()))]
-        counts = np.bincount(merged, minlength=x)[:x]
-        for y in (np.flatnonzero(counts[low:] >= max(1, needed - put_off)) + low).tolist():
-            if root(order[x]) == root(order[y]):
-                continue
-            other = sets[order[y]]
-            place = np.minimum(np.searchsorted(other, long), len(other) - 1)
-            overlap = int(counts[y]) + int((other[place] == long).sum())
-            if 100 * overlap >= percent * (len(mine) + len(other) - overlap):
-                a, b = sorted((root(order[x]), root(order[y])))
-                parent[b] = a
-    return np.array([root(i) for i in range(n)])
+        short, long = by_length[: len(mine) - put_off], np.sort(by_length[len(mine) - put_off :])
+        counts = counted(tokens[short], x)
+        near = np.flatnonzero(counts[low:] >= max(1, needed - put_off)) + low
+        if PROBE * len(near) > length[long].sum():
+            overlap = (counts + counted(tokens[long], x))[near]
+        else:
+            overlap = counts[near]
+            for k, y in enumerate(near.tolist()):
+                other = sets[order[y]]
+                place = np.minimum(np.searchsorted(other, mine[long]), len(other) - 1)
+                overlap[k] += (other[place] == mine[long]).sum()
+        filled[tokens] += 1
+        near = near[100 * overlap >= percent * (len(mine) + sizes[near] - overlap)]
+        links[order[x]] += copies[order[near]].sum()
+        links[order[near]] += copies[order[x]]
+        for other in np.unique(parent[order[near]]).tolist():
+            a, b = sorted((root(order[x]), root(other)))
+            parent[b] = a
+    return np.array([root(i) for i in range(n)]), links
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -108,7 +124,7 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def linked_nodes(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of all nodes that link to another."""
+    """(node, component, links) of all nodes that link to another; links counts the copies of those it links to."""
     rare = written(rare_shingles(sets, percent), "rare-shingles")
     centre = rare.groupBy("token").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     clusters = written(connected_components(rare.join(centre, "token").select("a", F.col("node").alias("b"))), "clusters")
@@ -120,28 +136,31 @@ def linked_nodes(sets: DataFrame, percent: int) -> DataFrame:
         order = np.argsort(nodes)
         lists = group["tokens"].combine_chunks()
         ends, flat = np.asarray(lists.offsets), np.asarray(lists.values).view(np.uint64)
-        roots = divide_skip([flat[ends[i] : ends[i + 1]] for i in order], percent)
-        return pa.table({"node": nodes[order], "component": nodes[order][roots]})
+        roots, links = divide_skip([flat[ends[i] : ends[i + 1]] for i in order], percent, group["copies"].to_numpy()[order])
+        return pa.table({"node": nodes[order], "component": nodes[order][roots], "links": links})
 
-    found = sized.join(large, "cluster", "left_anti").select("cluster", "node", "tokens").groupBy("cluster").applyInArrow(search, "node long, component long")
+    found = sized.join(large, "cluster", "left_anti").select("cluster", "node", "tokens", "copies").groupBy("cluster").applyInArrow(search, "node long, component long, links long")
     if large.isEmpty():
         return found
     inside = rare.join(clusters.withColumnRenamed("component", "cluster").join(large, "cluster"), "node").join(sets.select("node", "size"), "node").select("token", "node", "size")
     other = inside.select("token", F.col("node").alias("other"), F.col("size").alias("other_size"))
     near = (F.col("node") < F.col("other")) & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
     pairs = inside.join(other, "token").where(near).select("node", "other").distinct()
-    both = pairs.join(sets, "node").join(sets.select(F.col("node").alias("other"), F.col("tokens").alias("others"), F.col("size").alias("other_size")), "other")
+    both = pairs.join(sets.drop("copies"), "node").join(sets.select(F.col("node").alias("other"), F.col("tokens").alias("others"), F.col("size").alias("other_size")), "other")
     overlap = F.size(F.array_intersect("tokens", "others"))
-    links = both.where(100 * overlap >= percent * (F.col("size") + F.col("other_size") - overlap))
-    return found.unionAll(connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b"))))
+    links = written(both.where(100 * overlap >= percent * (F.col("size") + F.col("other_size") - overlap)).select("node", "other"), "linked-pairs")
+    ways = links.unionAll(links.select("other", "node")).join(sets.select(F.col("node").alias("other"), "copies"), "other")
+    counts = ways.groupBy("node").agg(F.sum("copies").alias("links"))
+    return found.unionAll(connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b"))).join(counts, "node"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, text_sum, n_shingles and component_id of every document.
+    """doc_id, text_sum, n_shingles, component_id and n_links of every document.
 
     ``docs`` needs doc_id and text.  Two documents link when their distinct shingles of
     ``shingle`` words (A to Z in lower case) have ``percent`` per cent of their union in
-    common; component_id is the smallest id reachable by links, the own one included.
+    common; component_id is the smallest id reachable by links, the own one included, and
+    n_links the number of other rows that the document itself links to.
     Null texts and those without words link to nothing.  ``text_sum`` tells apart
     different texts under one id.  A missing id is never the smallest unless all are.
     """
@@ -170,22 +189,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             sets = shingle_sets(batch.column("text"), shingle)
             ends = np.cumsum([0, *map(len, sets)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(np.diff(ends)), tokens], names=["node", "size", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("copies"), pa.array(np.diff(ends)), tokens], names=["node", "copies", "size", "tokens"])
 
     named = written(docs.mapInArrow(names, "doc_id long, text_sum string, node long, size long"), "set-names")
     holders = docs.select("text").mapInArrow(sampled, "token long, node long").groupBy("token").agg(F.min("node").alias("node"), F.max("node").alias("last"))
     own = holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
-    nodes = named.where("node IS NOT NULL").groupBy("node", "size").agg(F.min(F.struct("doc_id", "text_sum")).alias("one"))
+    nodes = named.where("node IS NOT NULL").groupBy("node", "size").agg(F.min(F.struct("doc_id", "text_sum")).alias("one"), F.count("*").alias("copies"))
     open_ = nodes.join(own, "node", "left").where((F.col("size") - F.coalesce("own", F.lit(0))) * 100 >= F.col("size") * percent)
-    chosen = open_.select("node", F.col("one.doc_id").alias("id"), F.col("one.text_sum").alias("sum"))
-    texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sum") == F.col("sum"))).select("node", "text")
-    sets = written(texts.mapInArrow(whole, "node long, size long, tokens array<long>").dropDuplicates(["node"]), "shingle-sets")
-    links = written(linked_nodes(sets, percent), "links")
-    groups = written(named.join(links, "node", "left").withColumn("group", F.coalesce("component", "node")), "groups")
+    chosen = open_.select("node", "copies", F.col("one.doc_id").alias("id"), F.col("one.text_sum").alias("sum"))
+    texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sum") == F.col("sum"))).select("node", "copies", "text")
+    sets = written(texts.mapInArrow(whole, "node long, copies long, size long, tokens array<long>").dropDuplicates(["node"]), "shingle-sets")
+    copied = nodes.where("copies > 1").select("node", "copies")
+    links = written(linked_nodes(sets, percent).join(copied, "node", "full"), "links")
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    groups = written(named.join(links, "node", "left").select("doc_id", "text_sum", "node", "size", F.coalesce("component", "node").alias("group"), n_links.alias("n_links")), "groups")
     # A table of its own, so that Spark can split a large group's join.
     several = groups.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
     least = written(several.select("group", "least"), "smallest-ids")
-    return groups.join(least, "group", "left").select("doc_id", "text_sum", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+    return groups.join(least, "group", "left").select("doc_id", "text_sum", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"), "n_links")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -193,7 +214,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
 
     Repeated rows count as copies.  Rows without words stay.  All columns are kept.
     """
-    found = written(near_duplicates(docs, shingle, percent), "near-duplicates")
+    found = written(near_duplicates(docs, shingle, percent).drop("n_links"), "near-duplicates")
     first = found.where("doc_id <=> component_id").groupBy("doc_id", "text_sum").agg(F.count("*").alias("rows"))
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     summed = F.md5(F.coalesce("row.text", F.lit("")).cast("binary")) == F.col("text_sum")

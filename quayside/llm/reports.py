@@ -81,5 +81,5 @@ def documents_without_byte_repeats(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents connected by sharing nine tenths of their three-word shingles."""
-    return jaccard_join.near_duplicates(documents(spark, data_dir), shingle=3, percent=90).select("doc_id", "n_shingles", "component_id")
+    """Documents connected by sharing nine tenths of their three-word shingles, and how many others each one does so with."""
+    return jaccard_join.near_duplicates(documents(spark, data_dir), shingle=3, percent=90).select("doc_id", "n_shingles", "component_id", "n_links")

@@ -124,6 +124,18 @@ def test_near_duplicates_equal_all_pairs(docs, most, monkeypatch):
     same(got, [(i, len(sets[i]), min((j for j in near[i] if j is not None), default=None)) for i, _ in TEXTS])
 
 
+@pytest.mark.parametrize("most", [5_000_000, 100])
+def test_every_link_of_a_document_counts(spark, most, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CLUSTER_SHINGLES", most)
+    base, new = prose(10, 80).split(), prose(11, 40).split()
+    # Each text has a few more words of its own, so that far ones connect without linking.
+    texts = [" ".join(new[:k] + base[k:]) for k in range(12)] + [" ".join(base)] * 2 + ["one two", "one two", "alone", "", None]
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} or ({tuple(w)} if w else set()) for w in ((t or "").split() for t in texts)]
+    wanted = [(i, sum(i != j and bool(a) and 10 * len(a & b) >= 9 * len(a | b) for j, b in enumerate(sets))) for i, a in enumerate(sets)]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+    same(got.select("doc_id", "n_links").collect(), wanted)
+
+
 def test_one_of_each_group_stays(docs, none):
     left = jaccard_join.one_of_each_group(docs, 3, 90)
     assert left.columns == docs.columns
