@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a data folder (``documents``, ``benchmark``)."""
+"""The operators applied to the tables of a data folder (``documents``, ``benchmark``, ``pages``)."""
 
 from __future__ import annotations
 
@@ -15,8 +15,10 @@ from quayside.llm import (
     language_mixture,
     license_scan,
     passage_dedup,
+    ranked_search,
     sequence_packing,
     token_files,
+    url_rules,
 )
 from quayside.llm.native import split_words
 from quayside.session import work_dir
@@ -83,3 +85,24 @@ def documents_without_byte_repeats(spark: SparkSession, data_dir: str) -> DataFr
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents connected by sharing nine tenths of their three-word shingles, and how many others each one does so with."""
     return jaccard_join.near_duplicates(documents(spark, data_dir), shingle=3, percent=90).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+#: Sites by country code or owner: the longest rule that fits a page decides.
+SITE_RULES = (
+    url_rules.UrlRule(url_rules.BLOCK, "net"),
+    url_rules.UrlRule(url_rules.ALLOW, "example.net", "/en/"),
+    url_rules.UrlRule(url_rules.BLOCK, "example.com", "/de/"),
+    url_rules.UrlRule(url_rules.ALLOW, "org", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by the rules for its site or else for pages of its kind."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    judged = url_rules.judge_urls(pages, SITE_RULES + url_rules.FORM_AND_LIST_PAGES)
+    return judged.select("page_id", "host", "path", F.when(F.col("site_rule"), F.col("rule")).alias("rule"), "verdict", F.when(~F.col("site_rule"), F.col("rule")).alias("page_rule"))
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, best first."""
+    return ranked_search.rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
