@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +124,7 @@ class HashTrees:
         layers, roots = [], None
         nodes, largest = nodes.select("tree", "total", "pos", "digest"), nodes.agg(F.max("total")).first()[0] or 0
         while True:
-            blocks = written(nodes.groupBy("tree", F.shiftright("pos", height)).applyInArrow(partial(_build, height), BLOCKS), "tree-blocks")
+            blocks = written(nodes.groupBy("tree", F.shiftright("pos", height)).applyInArrow(lambda leaves: _build(height, leaves), BLOCKS), "tree-blocks")
             layers.append(blocks)
             one = F.col("total") <= 1 << height
             done = blocks.where(one).select("tree", "root")
@@ -136,18 +136,18 @@ class HashTrees:
 
     def proofs(self, leaves: DataFrame, above: DataFrame | None = None) -> DataFrame:
         """``leaves`` with the steps (``proof``) from each to its tree's root, then those ``above`` (tree, proof) it."""
-        paths = None
+        height, paths = self.height, None
         for depth in range(len(self.layers) - 1, -1, -1):
             blocks = self.layers[depth]
-            one = F.col("total") <= 1 << self.height
+            one = F.col("total") <= 1 << height
             ends = blocks.where(one)
             ends = ends.withColumn("above", F.lit(b"")) if above is None else ends.join(above.select("tree", F.col("proof").alias("above")), "tree")
             if paths is not None:
                 inner = blocks.where(~one).join(paths.select("tree", F.col("pos").alias("block"), F.col("proof").alias("above")), ["tree", "block"])
                 ends = ends.unionByName(inner)
-            nodes = leaves if depth == 0 else _next_layer(self.layers[depth - 1].where(~one), self.height)
+            nodes = leaves if depth == 0 else _next_layer(self.layers[depth - 1].where(~one), height)
             schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema) + ", proof binary"
-            paths = nodes.groupBy("tree", F.shiftright("pos", self.height)).cogroup(ends.groupBy("tree", "block")).applyInArrow(partial(_proofs, self.height), schema)
+            paths = nodes.groupBy("tree", F.shiftright("pos", height)).cogroup(ends.groupBy("tree", "block")).applyInArrow(lambda left, right: _proofs(height, left, right), schema)
         return paths
 
 
