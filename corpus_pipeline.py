@@ -19,8 +19,10 @@ LEAST_SHARE = 0.35
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a main language, which replaces a missing label."""
-    found = language_mixture.identify_languages(docs).where((F.col("lang_pred") != language_mixture.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # Other columns may be called what the identification adds.
+    plain = docs.toDF(*[c if c in ("doc_id", "text", "lang") else f"column {i}" for i, c in enumerate(docs.columns)])
+    found = language_mixture.identify_languages(plain).where((F.col("lang_pred") != language_mixture.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(plain.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +39,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = written(decontamination.find_benchmark_items(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    known = F.coalesce("doc_id", F.xxhash64("text"))  # a document without an id is known by its text
+    leaks = written(decontamination.find_benchmark_items(docs.select(known.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, known == F.col("leak"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

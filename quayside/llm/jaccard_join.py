@@ -155,14 +155,15 @@ def linked_nodes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, text_sum, n_shingles, component_id and n_links of every document.
+    """doc_id, text_sum, n_shingles, component_id, n_links and group of every document.
 
     ``docs`` needs doc_id and text.  Two documents link when their distinct shingles of
     ``shingle`` words (A to Z in lower case) have ``percent`` per cent of their union in
     common; component_id is the smallest id reachable by links, the own one included, and
     n_links the number of other rows that the document itself links to.
     Null texts and those without words link to nothing.  ``text_sum`` tells apart
-    different texts under one id.  A missing id is never the smallest unless all are.
+    different texts under one id, and ``group`` unlinked documents under one id; it is null
+    without words.  A missing id is never the smallest unless all are.
     """
     docs = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_sum"))
 
@@ -206,7 +207,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     # A table of its own, so that Spark can split a large group's join.
     several = groups.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
     least = written(several.select("group", "least"), "smallest-ids")
-    return groups.join(least, "group", "left").select("doc_id", "text_sum", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"), "n_links")
+    return groups.join(least, "group", "left").select("doc_id", "text_sum", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"), "n_links", "group")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -215,7 +216,10 @@ def one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     Repeated rows count as copies.  Rows without words stay.  All columns are kept.
     """
     found = written(near_duplicates(docs, shingle, percent).drop("n_links"), "near-duplicates")
-    first = found.where("doc_id <=> component_id").groupBy("doc_id", "text_sum").agg(F.count("*").alias("rows"))
+    counted = found.where("doc_id <=> component_id").groupBy("group", "doc_id", "text_sum").agg(F.count("*").alias("rows"))
+    # Near copies under one id are told apart by their texts; rows without words are in no group.
+    one = counted.groupBy("group", "doc_id", F.when(F.col("group").isNull(), F.col("text_sum"))).agg(F.min(F.struct("text_sum", "rows")).alias("one"))
+    first = one.select("doc_id", "one.*")
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     summed = F.md5(F.coalesce("row.text", F.lit("")).cast("binary")) == F.col("text_sum")
     left = row.join(first, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & summed)

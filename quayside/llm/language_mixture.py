@@ -42,6 +42,11 @@ def letter_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return buckets, starts, np.searchsorted(text_starts, inner[starts], side="right") - 1
 
 
+def sample_limits(counts: dict[str, int], per_language: int) -> dict[str, int]:
+    """Below which 62-bit hash of its id a document is in the sample: all of a small language, about ``per_language`` of a large one."""
+    return {lang: (per_language << 62) // max(n, per_language) for lang, n in counts.items()}
+
+
 def learn_triples(labelled: DataFrame, per_language: int) -> tuple[list[str], np.ndarray]:
     """Languages and log likelihoods (buckets by languages) of letter triples.
 
@@ -50,8 +55,8 @@ def learn_triples(labelled: DataFrame, per_language: int) -> tuple[list[str], np
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return [], np.zeros((BUCKETS, 0), np.float32)
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, int(1e6 * min(1, per_language / n)))))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")))
+    limits = F.create_map(*(F.lit(x).cast(t) for pair in sample_limits(counts, per_language).items() for x, t in zip(pair, ("string", "long"))))
+    sample = labelled.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 2) < F.element_at(limits, F.col("lang")))
 
     def count(table: pa.Table) -> pa.Table:
         total = np.zeros(BUCKETS, np.int64)
