@@ -30,6 +30,8 @@ RUN_BATCH_ID = "2026-06-30-02-00-05"
 RUN_EXTRACT_TIME = datetime(2026, 6, 30, 2, 3, 17)
 # The batch id of erp_core's last success before that run.
 LAST_SUCCESS = "2026-06-29-02-28-47"
+# The batch after which the restored orders target was backed up.
+TARGET_LAST_SUCCESS = "2026-05-31-02-02-30"
 # Sink column types of the orders table at the database end.
 ORDERS_SINK_TYPES = {
     "customer_code": "varchar(10)",
@@ -42,6 +44,8 @@ ORDERS_SINK_TYPES = {
 ORDERS_TARGET = "erp_core.dest_sales.orders"
 # Buckets of incremental targets: each holds about 1/16 of a target, one task per bucket.
 TARGET_BUCKETS = 16
+# Rows in each key range of targets that are merged in place.
+ROWS_PER_RANGE = 1_000_000
 ORDER_DETAILS_TARGET = "dest_sales.order_details"
 PROJECTS_TARGET = "dest_ops.projects"
 

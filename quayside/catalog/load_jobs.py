@@ -6,6 +6,8 @@ target (adopted, not copied) and reads the source tables in place.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.catalog.erp_core import (
@@ -13,14 +15,16 @@ from quayside.catalog.erp_core import (
     LAST_SUCCESS,
     ORDER_DETAILS_TARGET,
     ORDERS_TARGET,
+    ROWS_PER_RANGE,
     RUN_BATCH_ID,
     RUN_EXTRACT_TIME,
     RUN_NOW,
     SOURCE,
+    TARGET_LAST_SUCCESS,
     erp_lake,
     table,
 )
-from quayside.jobs import loads, orchestrate
+from quayside.jobs import drift, fleet, loads, orchestrate
 from quayside.operators.audit import add_audit_columns
 from quayside.sinks.tables import land_batch, overwrite_table
 from quayside.sources.tables import read_landed_batch
@@ -51,6 +55,14 @@ def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.incremental_load(lake, _spec(lake, "orders"), RUN_BATCH_ID, LAST_SUCCESS, False, RUN_EXTRACT_TIME)
 
 
+def changed_orders_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restored orders target after a load that looks back a week but writes only orders that changed."""
+    lake = erp_lake(spark, data_dir, "merge-changes")
+    lake.rows_per_range, lake.write_only_changes = ROWS_PER_RANGE, True
+    spec = replace(_spec(lake, "orders"), lookback_days=-7)
+    return loads.incremental_load(lake, spec, RUN_BATCH_ID, TARGET_LAST_SUCCESS, False, RUN_EXTRACT_TIME)
+
+
 def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental load of the ledger since the last success, upserted by company and document number."""
     lake = erp_lake(spark, data_dir, "ledger-load", with_orders_target=False)
@@ -83,6 +95,27 @@ def erp_core_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return orchestrate.ingest_source(lake, SOURCE, now=RUN_NOW, extract_time=RUN_EXTRACT_TIME)
 
 
+def all_sources_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest of every configured table of every source in one run; one outcome per table."""
+    lake = erp_lake(spark, data_dir, "ingest-all")
+    fleet.store_targets(lake, table(spark, data_dir, "target_rows"))
+    return fleet.ingest_all_sources(lake, table(spark, data_dir, "source_rows"), RUN_NOW, RUN_EXTRACT_TIME)
+
+
+def failed_tables_reloaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun of the tables that failed in their source's latest batch; returns them with that batch id and their watermark."""
+    lake = erp_lake(spark, data_dir, "retry-failed")
+    fleet.store_targets(lake, table(spark, data_dir, "target_rows"))
+    return fleet.retry_failed(lake, table(spark, data_dir, "source_rows"), RUN_NOW, RUN_EXTRACT_TIME)
+
+
+def targets_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift found and repaired in the targets of all incremental tables of the other sources."""
+    lake = erp_lake(spark, data_dir, "repair-drift", with_orders_target=False)
+    fleet.store_targets(lake, table(spark, data_dir, "target_rows"))
+    return drift.repair_drift(lake, table(spark, data_dir, "source_rows"), RUN_NOW, RUN_EXTRACT_TIME)
+
+
 def projects_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project extract landed under the run's batch and read back from its folder."""
     lake = erp_lake(spark, data_dir, "land-batch", with_orders_target=False)

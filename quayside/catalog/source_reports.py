@@ -17,7 +17,7 @@ from quayside.catalog.erp_core import (
 )
 from quayside.operators import audit, reconcile, schema, watermark
 from quayside.sinks import fs
-from quayside.sources import tables as sources
+from quayside.sources import balanced, tables as sources
 
 
 def orders_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,13 @@ def orders_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.scan_table(spark, source_files(data_dir), "sales", "orders", ORDERS_DDL)
 
 
+def balanced_detail_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines read in at most 32 ranges of product ids with about equal row counts."""
+    lines = table(spark, data_dir, "src_order_details")
+    bounds = balanced.balanced_bounds(lines, "product_id", 32)
+    return balanced.range_sizes(balanced.read_in_ranges(lines, "product_id", bounds), "product_id")
+
+
 def german_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A source-side query: German orders with their customer, date and freight."""
     query = (

@@ -28,6 +28,10 @@ class Lake:
     ``{stageSchema}.{targetTable}`` (the landed folder is the stage either way).
     With ``target_database`` every published target version is also written
     to the database table ``targetSchema.targetTable`` from that Parquet copy.
+    ``rows_per_range`` keeps incremental targets whose key is one column of whole numbers
+    in ranges of about that many rows instead: a load then writes only the ranges
+    that it changes.  With ``write_only_changes`` staged rows that the target already holds, audit
+    columns aside, are left out.
     With ``dedupe_stage_keys`` a stage that holds a key more than once keeps
     only one row for it (the latest extract) before the upsert, instead of
     inserting every copy.  With ``quarantine_stage_rows`` staged rows that
@@ -47,6 +51,8 @@ class Lake:
     target_database: JdbcSource | None = None
     dedupe_stage_keys: bool = False
     quarantine_stage_rows: bool = False
+    rows_per_range: int | None = None
+    write_only_changes: bool = False
 
     @classmethod
     def at(
@@ -71,8 +77,11 @@ class Lake:
         return apply_recorded_parts(base, parts)
 
     def compact_log(self) -> DataFrame:
-        """Write the run log as one version again (outcome parts folded in)."""
-        self.store.publish(self.log_table, self.log())
+        """Write the run log as one version again, in which each outcome replaced the earlier ones of its table and batch.
+
+        Outcomes that other runs record in the meantime stay on top of it.
+        """
+        self.store.compact(self.log_table, apply_recorded_parts)
         return self.log()
 
     def source_for(self, source_name: str, settings: Row | None = None) -> FileSource | JdbcSource:

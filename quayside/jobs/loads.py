@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.batch_ids import NO_WATERMARK
 from quayside.jobs.lake import Lake
-from quayside.operators.audit import EXTRACT_TIME_COLUMN, add_audit_columns
+from quayside.operators.audit import BATCH_COLUMN, EXTRACT_TIME_COLUMN, add_audit_columns
 from quayside.operators.dedup import keep_latest
 from quayside.operators.history import split_deleted
 from quayside.operators.landing import split_bad_rows
@@ -24,6 +24,7 @@ from quayside.operators.merge import upsert
 from quayside.operators.schema import align_to_target
 from quayside.operators.watermark import incremental_extract
 from quayside.sinks.jdbc import jdbc_table_writer
+from quayside.sinks.ranges import can_range, changed_rows, merge_ranges, store_in_ranges
 from quayside.sinks.tables import bucketed_input, land_batch
 from quayside.sources.tables import read_landed_batch, scan_partitioned, scan_query, scan_table
 
@@ -193,6 +194,12 @@ def incremental_load(
         _set_aside(lake, f"quarantine.{spec.target_table}", bad)
     if lake.dedupe_stage_keys:
         stage = keep_latest(stage, keys, [F.col(EXTRACT_TIME_COLUMN).desc()])
+    if lake.write_only_changes and not rebuild:
+        columns = [c for c in stage.columns if c not in (EXTRACT_TIME_COLUMN, BATCH_COLUMN)]
+        stage = changed_rows(stage, lake.store.read(spec.target_name), keys, columns)
+    if lake.rows_per_range and can_range(stage, keys) and lake.target_database is None:
+        _load_ranges(lake, spec.target_name, stage, keys, rebuild)
+        return lake.store.read(spec.target_name)
     bucket_by = (lake.target_buckets, keys) if lake.target_buckets else None
     if rebuild:
         lake.store.publish(spec.target_name, bucketed_input(stage, bucket_by), bucket_by=bucket_by, before_switch=_database_copy(lake, spec))
@@ -207,6 +214,19 @@ def incremental_load(
     return lake.store.read(spec.target_name)
 
 
+def _load_ranges(lake: Lake, target: str, stage: DataFrame, keys: list[str], rebuild: bool) -> None:
+    """Put the stage into a target kept in ranges of its key; a target not kept so yet is laid out first."""
+    store = lake.store
+    if rebuild:
+        store_in_ranges(store, target, stage, keys[0], lake.rows_per_range)
+        return
+    if not store.layout(target):
+        store_in_ranges(store, target, store.read(target), keys[0], lake.rows_per_range)
+    staged = f"stage.{target}"
+    store.publish(staged, align_to_target(stage, store.read(target).schema))
+    merge_ranges(store, target, store.read(staged))
+
+
 def sync_source_deletes(lake: Lake, target_name: str, source: DataFrame, key: str) -> DataFrame:
     """Move the target rows whose key is gone from the complete ``source`` to ``archive.{target_name}``.
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -45,25 +49,40 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str, scratch_name: str) -> None:
-    """Replace a small text file in one step: write a scratch file, then rename it over.
+#: Local file systems rename over an existing file: within a process, one commit at a time.
+_LOCAL_COMMITS = threading.Lock()
+
 
-    Readers see the old or the new content, never a partial file.
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step; False, and no change, if it exists already.
+
+    The text goes to a scratch file that is renamed without overwriting, so of several
+    writers of one name exactly one succeeds, and readers never see a partial file.
     """
     jvm = _jvm(spark)
-    target = _path(spark, path)
-    scratch = _path(spark, f"{target.getParent().toString()}/{scratch_name}")
-    fs = _fs(spark, path)
+    target, fs = _path(spark, path), _fs(spark, path)
+    scratch = _path(spark, f"{target.getParent().toString()}/.new-{uuid.uuid4().hex}")
     out = fs.create(scratch, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), _conf(spark))
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    renames = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    renames[0] = overwrite
-    context.rename(scratch, target, renames)
+    with _LOCAL_COMMITS:
+        try:
+            context.rename(scratch, target, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+            return True
+        except Py4JJavaError as error:
+            fs.delete(scratch, False)
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
+            raise
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    if not _fs(spark, path).rename(_path(spark, path), _path(spark, new_path)):
+        raise OSError(f"could not move {path} to {new_path}")
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

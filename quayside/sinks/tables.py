@@ -1,12 +1,17 @@
 """Targets published as versions, so readers never see a partial table.
 
-A table lives in a folder of the lake: each write goes to a new version
-folder and a one-line pointer file, replaced in one rename, names the
-current version.  Writing a new version while reading the current one is
+A table lives in a folder of the lake: each write goes to new folders, then a
+small pointer file says which folders the table now consists of.  Pointers are
+numbered, the greatest number counts, and a number can be taken only once: of two
+writers that change a table at the same time, the second one applies its change on
+top of the first one's.  Writing a new version while reading the current one is
 safe (the job may read its own target), a failed write leaves the previous
 target whole, and an existing Parquet dataset can be adopted as the first
 version without copying it.
 
+A table may be kept in parts (:meth:`TableStore.replace_parts`), of which a write
+replaces some and leaves the others' files alone.
+
 A version may be bucketed by key (``bucket_by``).  Reading it then gives a
 DataFrame already hash-partitioned by that key, so a join on the key (the
 upsert's anti join) shuffles only the other side, never the target.
@@ -16,15 +21,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.sinks import fs
 
-POINTER = "_current"
+#: Start of the names of pointer files; a number follows.
+POINTER = "_current-"
 #: Number of the appended part that a row comes from.
 PART = "__part"
 
@@ -43,22 +50,28 @@ class TableStore:
     def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{_safe(name)}"
 
-    def pointer(self, name: str) -> str:
-        return f"{self.folder(name)}/{POINTER}"
+    def _newest_pointer(self, name: str) -> tuple[int, dict | None]:
+        """(number of the newest pointer, what it says); (0, None) for a table that does not exist."""
+        pointers = [n for n in fs.list_names(self.spark, self.folder(name)) if n.startswith(POINTER)]
+        if not pointers:
+            return 0, None
+        return int(pointers[-1].removeprefix(POINTER)), json.loads(fs.read_text(self.spark, f"{self.folder(name)}/{pointers[-1]}"))
 
     def _pointer_value(self, name: str) -> dict | None:
-        text = fs.read_text(self.spark, self.pointer(name))
-        if not text or not text.strip():
-            return None
-        text = text.strip()
-        return json.loads(text) if text.startswith("{") else {"path": text}
+        return self._newest_pointer(name)[1]
 
-    def location(self, name: str) -> str | None:
+    def _existing(self, name: str) -> dict:
         value = self._pointer_value(name)
-        return value["path"] if value else None
+        if value is None:
+            raise FileNotFoundError(f"table {name!r} does not exist")
+        return value
+
+    def location(self, name: str) -> str | None:
+        """Folder of the current version; None for tables that do not exist or are kept in parts."""
+        return (self._pointer_value(name) or {}).get("path")
 
     def exists(self, name: str) -> bool:
-        return self.location(name) is not None
+        return self._pointer_value(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The current version, with any appended parts (a bag union)."""
@@ -71,9 +84,11 @@ class TableStore:
         However many parts there are, they are one scan; the column ``PART`` numbers
         them in append order.
         """
-        value = self._pointer_value(name)
-        if value is None:
-            raise FileNotFoundError(f"table {name!r} does not exist")
+        return self._read_value(self._existing(name))
+
+    def _read_value(self, value: dict) -> tuple[DataFrame, DataFrame | None]:
+        if "parts" in value:
+            return self._read_folders(value, value["parts"].values()), None
         if "buckets" in value:
             base = self._read_bucketed(value["path"], value["buckets"], value["bucket_columns"])
         else:
@@ -87,17 +102,79 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> str:
         """Add rows as a new part of the current version without rewriting it.
 
-        The part is written first, then listed in the pointer in one step.
-        Appends accumulate until the next :meth:`publish` writes a whole
-        version (compaction).
+        The part is written first, then listed in the pointer in one step, after all
+        parts that others listed in the meantime.  Appends accumulate until :meth:`compact`
+        or the next :meth:`publish`.
         """
-        value = self._pointer_value(name)
-        if value is None:
-            raise FileNotFoundError(f"table {name!r} does not exist")
-        part = f"{self.folder(name)}/a-{len(value.get('appended', []))}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(part)
-        self._switch(name, {**value, "appended": list(value.get("appended", [])) + [part]})
-        return part
+        self._existing(name)
+        unique = uuid.uuid4().hex
+        written = f"{self.folder(name)}/new-{unique}"
+        df.write.mode("errorifexists").parquet(written)
+
+        def add(value: dict) -> dict:
+            nonlocal written
+            number = value.get("parts_so_far", 0)
+            part = f"{self.folder(name)}/a-{number}-{unique}"
+            if part != written:  # no pointer lists it yet
+                fs.rename(self.spark, written, part)
+                written = part
+            return {**value, "parts_so_far": number + 1, "appended": [*value.get("appended", []), part]}
+
+        self._change(name, add)
+        return written
+
+    def compact(self, name: str, fold: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
+        """Write the table as one version: ``fold`` of its current version and its appended parts.
+
+        Parts that others append while this runs stay as parts on top of the new version.
+        """
+        before = self._existing(name)
+        version = f"{self.folder(name)}/v-{uuid.uuid4().hex}"
+        fold(*self._read_value(before)).write.mode("errorifexists").parquet(version)
+
+        def replace(value: dict) -> dict:
+            if value.get("path") != before.get("path"):
+                raise RuntimeError(f"{name!r} was published anew while it was being compacted")
+            later = value.get("appended", [])[len(before.get("appended", [])):]
+            return {"path": version, "appended": later, "parts_so_far": value.get("parts_so_far", 0)}
+
+        self._change(name, replace)
+
+    def _read_folders(self, value: dict, folders: Iterable[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(value["schema"]), list(folders)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def parts(self, name: str) -> dict[str, str]:
+        """Folder of each part of a table kept in parts."""
+        return dict((self._pointer_value(name) or {}).get("parts", {}))
+
+    def layout(self, name: str) -> dict:
+        """What :meth:`replace_parts` was told about how rows are dealt to parts."""
+        return dict((self._pointer_value(name) or {}).get("layout", {}))
+
+    def read_some(self, name: str, labels: Iterable[str]) -> DataFrame:
+        """Rows of the given parts; those without rows are passed over."""
+        value = self._existing(name)
+        return self._read_folders(value, [value["parts"][p] for p in labels if p in value["parts"]])
+
+    def replace_parts(self, name: str, df: DataFrame, part: str, labels: Iterable[str] | None = None, layout: dict | None = None) -> None:
+        """Replace the parts ``labels`` of a table by the rows of ``df``, in one step; all other parts keep their files.
+
+        The column ``part`` says which part a row belongs to (letters, digits, ``-`` and
+        ``_``); it is not stored.  Without ``labels`` the whole table is replaced.  One job
+        writes all parts; Spark splits large ones and joins small ones.  Writers of different parts can run at once.
+        """
+        version = f"{self.folder(name)}/p-{uuid.uuid4().hex}"
+        df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(version)
+        found = [n for n in fs.list_names(self.spark, version) if n.startswith(f"{part}=")]
+        new = {n.removeprefix(f"{part}="): f"{version}/{n}" for n in found}
+        gone = None if labels is None else set(map(str, labels))
+
+        def replace(value: dict | None) -> dict:
+            old = {} if gone is None or value is None else {k: v for k, v in value["parts"].items() if k not in gone}
+            return {"schema": df.drop(part).schema.jsonValue(), "parts": old | new, "layout": layout or (value or {}).get("layout", {})}
+
+        self._change(name, replace)
 
     def _read_bucketed(self, path: str, buckets: int, columns: list[str]) -> DataFrame:
         # The bucket layout is known only to the catalog: describe the version
@@ -121,9 +198,15 @@ class TableStore:
             return None
         return int(value["buckets"]), list(value["bucket_columns"])
 
+    def _change(self, name: str, change: Callable[[dict | None], dict]) -> None:
+        """Take the next pointer number with ``change`` of the newest pointer; again if another writer was first."""
+        while True:
+            number, value = self._newest_pointer(name)
+            if fs.create_text(self.spark, f"{self.folder(name)}/{POINTER}{number + 1:012d}", json.dumps(change(value))):
+                return
+
     def _switch(self, name: str, value: dict) -> None:
-        text = value["path"] if set(value) == {"path"} else json.dumps(value)
-        fs.write_text_atomically(self.spark, self.pointer(name), text, f".{POINTER}-{uuid.uuid4().hex}")
+        self._change(name, lambda _: value)
 
     def adopt(self, name: str, path: str) -> None:
         """Make an existing Parquet dataset the current version of ``name`` (no copy)."""

@@ -188,21 +188,14 @@ def scan_partitioned(
     """Read a table as parallel ranges of a numeric column; the bounds never filter.
 
     JDBC uses Spark's ``partitionColumn``/``lowerBound``/``upperBound``/
-    ``numPartitions``, one query and one task per range.  For files each
-    range is its own scan with the range predicate pushed into the reader
-    (row groups outside it are skipped), and the ranges are unioned; on files
-    sorted or clustered by the column each row group is read once, while on
-    unclustered files every range reads the column's statistics and values
-    again, so a plain :func:`scan_table` is cheaper there.
+    ``numPartitions``, one query and one task per range.  Files are read
+    once, by as many tasks as they need, and their rows dealt to one task per range.
     """
     if isinstance(source, JdbcSource):
         return jdbc_ranges_reader(spark, source, schema, table, column, lower, upper, num_partitions).load()
     base = scan_table(spark, source, schema, table, declared)
-    parts = [base.where(p) for p in range_predicates(column, lower, upper, num_partitions)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out
+    ranges = range_predicates(column, lower, upper, num_partitions)
+    return base.repartitionById(len(ranges), F.coalesce(*[F.when(inside, number) for number, inside in enumerate(ranges)]))
 
 
 def read_landed_batch(spark: SparkSession, batch_dir: str, schema: StructType | str | None = None) -> DataFrame:
