@@ -24,11 +24,11 @@ from quayside.catalog.erp_core import (
     erp_lake,
     table,
 )
-from quayside.jobs import drift, fleet, loads, orchestrate
+from quayside.jobs import backlog, drift, fleet, loads, onboarding, orchestrate, schemas
 from quayside.operators.audit import add_audit_columns
 from quayside.sinks.tables import land_batch, overwrite_table
 from quayside.sources.tables import read_landed_batch
-from quayside.streaming import landed as streams
+from quayside.streaming import history as history_stream, landed as streams
 
 
 #: The general ledger: documents are numbered within each company.
@@ -116,6 +116,25 @@ def targets_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.repair_drift(lake, table(spark, data_dir, "source_rows"), RUN_NOW, RUN_EXTRACT_TIME)
 
 
+def backlog_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every landed orders batch that the restored target lacked, after applying them all."""
+    lake = erp_lake(spark, data_dir, "backlog")
+    landed = spark.read.schema(LANDED_ORDERS_DDL).parquet(f"{data_dir.rstrip('/')}/landed_orders.parquet")
+    return backlog.load_backlog(lake, ORDERS_TARGET, landed, TARGET_LAST_SUCCESS, "order_id", "order_date", ROWS_PER_RANGE)
+
+
+def source_tables_onboarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source tables without a config, their profiles and the configs registered for them."""
+    lake = erp_lake(spark, data_dir, "onboard", with_orders_target=False)
+    return onboarding.onboard_tables(lake, table(spark, data_dir, "source_rows"))
+
+
+def landed_schemas_unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the tables whose landed batches changed type, each table written to one target."""
+    lake = erp_lake(spark, data_dir, "unify-schemas", with_orders_target=False)
+    return schemas.unify_landed(lake.store, table(spark, data_dir, "landed_fields"))
+
+
 def projects_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project extract landed under the run's batch and read back from its folder."""
     lake = erp_lake(spark, data_dir, "land-batch", with_orders_target=False)
@@ -154,6 +173,13 @@ def newest_orders_streamed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_versions_streamed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every landed order, maintained from the landing stream."""
+    lake = erp_lake(spark, data_dir, "stream-history", with_orders_target=False)
+    checkpoint = f"{lake.store.root}/_checkpoints/order-history"
+    return history_stream.stream_history(_landed_stream(spark, data_dir), lake.store, "history.orders", checkpoint, rows_per_range=ROWS_PER_RANGE)
+
+
 def batch_counts_streamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct orders of every landed batch, counted from the landing stream."""
     lake = erp_lake(spark, data_dir, "stream-counts", with_orders_target=False)

@@ -22,6 +22,12 @@ def version_history(landed: DataFrame, key: str = "order_id") -> DataFrame:
         last_landings(landed).repartition(key)
         .groupBy(key, BATCH).agg(F.max(F.struct(*values)).alias("state"))
     )
+    return versions_of(states, key)
+
+
+def versions_of(states: DataFrame, key: str = "order_id") -> DataFrame:
+    """Versions from one ``state`` (a struct) per key and batch."""
+    values = states.schema["state"].dataType.names
     in_order = Window.partitionBy(key).orderBy(BATCH)
     starts = (
         states.withColumn("before", F.lag(F.struct("state")).over(in_order))

@@ -48,7 +48,8 @@ def newest_per_key(df: DataFrame, key: str = "order_id") -> DataFrame:
     return df.groupBy(key).agg(_newest_struct(columns, key).alias("__r")).select(key, "__r.*").select(*columns)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Run a streaming query over everything that arrived since its checkpoint."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -81,7 +82,7 @@ def stream_upsert(
         merged = untouched.unionByName(bucketed_input(newest_per_key(contenders, key), bucket_by))
         store.publish(target, merged, bucket_by=bucket_by)
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
     return store.read(target)
 
 
@@ -112,7 +113,7 @@ def stream_keep_latest(
     def apply(batch: DataFrame, _epoch: int) -> None:
         _merge_by_keys(store, result, batch.select(key, "__r.*").select(*columns), [key], buckets)
 
-    _run(newest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    run_available(newest.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return store.read(result)
 
 
@@ -130,7 +131,7 @@ def stream_batch_counts(
     def apply(batch: DataFrame, _epoch: int) -> None:
         _merge_by_keys(store, result, batch.select(BATCH, key, "rows"), [BATCH, key], buckets)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
     return store.read(result).groupBy(BATCH).agg(
         F.sum("rows").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_orders")
     )

@@ -21,7 +21,7 @@ CASES = [
     (rr.batch_decisions, "batch_decisions_at_run"),
     (rr.tables_to_ingest, "tables_to_ingest_with_retry"),
     (rr.run_plan, "run_plan_at_run"),
-    (rr.failed_table_retries, "failed_tables_to_rerun"),
+    (lj.failed_tables_reloaded, "failed_tables_to_rerun"),
     (rr.log_after_successful_retries, "log_after_successful_retries"),
     (rr.log_after_erp_core_failure, "log_after_erp_core_failure"),
     (rr.run_summaries, "table_run_summaries"),
@@ -71,6 +71,10 @@ CASES = [
     (lj.ledger_incremental_load, "ledger_incremental_load"),
     (lj.orders_without_deleted, "orders_without_deleted"),
     (lr.order_versions, "order_versions"),
+    (lj.order_versions_streamed, "order_versions"),
+    (lj.changed_orders_merged, "changed_orders_merged"),
+    (lj.backlog_loaded, "backlog_counts"),
+    (lj.landed_schemas_unified, "landed_columns"),
     (lr.orders_target_duplicate_keys, "orders_target_duplicate_keys"),
     (lr.days_without_landing, "days_without_landing"),
     (rr.days_without_batches, "days_without_batches"),
@@ -89,12 +93,12 @@ def con(small_dir):
     return duck(small_dir)
 
 
-@pytest.mark.parametrize("report,sql", CASES + NEWEST, ids=[s for _, s in CASES + NEWEST])
+@pytest.mark.parametrize("report,sql", CASES + NEWEST, ids=[f.__name__ for f, _ in CASES + NEWEST])
 def test_report_matches_report_sql(spark, small_dir, con, report, sql):
     assert_same_as_sql(report(spark, small_dir), con, report_sql(sql))
 
 
-@pytest.mark.parametrize("report,sql", CASES, ids=[s for _, s in CASES])
+@pytest.mark.parametrize("report,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_report_matches_report_sql_on_odd_rows(spark, data_root, report, sql):
     odd = str(data_root / "odd")
     assert_same_as_sql(report(spark, odd), duck(odd), report_sql(sql))
