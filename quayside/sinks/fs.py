@@ -79,8 +79,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
             raise
 
 
+def listed_files(spark: SparkSession, root: str) -> tuple[str, list]:
+    """(full path of a folder, the paths of all files below it)."""
+    fs, found = _fs(spark, root), []
+    files = fs.listFiles(_path(spark, root), True)
+    while files.hasNext():
+        found.append(files.next().getPath())
+    return fs.makeQualified(_path(spark, root)).toString().rstrip("/"), found
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a file or folder to a path that does not exist yet."""
+    """Move a file or folder to a path that does not exist yet, and make the folders above it."""
+    mkdirs(spark, new_path.rpartition("/")[0])
     if not _fs(spark, path).rename(_path(spark, path), _path(spark, new_path)):
         raise OSError(f"could not move {path} to {new_path}")
 
@@ -97,3 +107,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def decoded(spark: SparkSession, raw_path: str) -> str:
+    """The path that a percent-encoded one stands for."""
+    return _jvm(spark).java.net.URI(raw_path).getPath()
