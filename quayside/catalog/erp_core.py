@@ -70,10 +70,11 @@ def source_files(data_dir: str) -> FileSource:
 def erp_lake(spark: SparkSession, data_dir: str, purpose: str, with_orders_target: bool = True) -> Lake:
     """A fresh lake whose control tables (and orders target) are the data set's own.
 
-    Incremental targets are kept bucketed by key (``TARGET_BUCKETS``).
+    Incremental targets are kept in ranges of their key, or bucketed where the key has several columns.
     """
     d = data_dir.rstrip("/")
     lake = Lake.at(spark, work_dir(spark, purpose), {SOURCE: source_files(d)}, target_buckets=TARGET_BUCKETS)
+    lake.rows_per_range = ROWS_PER_RANGE
     lake.store.adopt(CONFIG_TABLE, f"{d}/control_config.parquet")
     lake.store.adopt(LOG_TABLE, f"{d}/run_log.parquet")
     if with_orders_target:

@@ -26,6 +26,7 @@ from quayside.catalog.erp_core import (
 )
 from quayside.jobs import backlog, drift, fleet, loads, onboarding, orchestrate, schemas
 from quayside.operators.audit import add_audit_columns
+from quayside.sinks.ranges import store_in_ranges
 from quayside.sinks.tables import land_batch, overwrite_table
 from quayside.sources.tables import read_landed_batch
 from quayside.streaming import history as history_stream, landed as streams
@@ -58,7 +59,8 @@ def orders_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_orders_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restored orders target after a load that looks back a week but writes only orders that changed."""
     lake = erp_lake(spark, data_dir, "merge-changes")
-    lake.rows_per_range, lake.write_only_changes = ROWS_PER_RANGE, True
+    store_in_ranges(lake.store, ORDERS_TARGET, lake.store.read(ORDERS_TARGET), "order_id", ROWS_PER_RANGE)
+    lake.write_only_changes = True
     spec = replace(_spec(lake, "orders"), lookback_days=-7)
     return loads.incremental_load(lake, spec, RUN_BATCH_ID, TARGET_LAST_SUCCESS, False, RUN_EXTRACT_TIME)
 
@@ -157,11 +159,9 @@ def orders_stream_upserted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders target after applying the landing zone as a stream."""
     lake = erp_lake(spark, data_dir, "stream-upsert")
     start = streams.newest_per_key(lake.store.read(ORDERS_TARGET))
-    lake.store.publish(ORDERS_TARGET, start)
+    store_in_ranges(lake.store, ORDERS_TARGET, start, "order_id", ROWS_PER_RANGE)
     checkpoint = f"{lake.store.root}/_checkpoints/orders-upsert"
-    return streams.stream_upsert(
-        _landed_stream(spark, data_dir), lake.store, ORDERS_TARGET, checkpoint, buckets=lake.target_buckets
-    )
+    return streams.stream_upsert(_landed_stream(spark, data_dir), lake.store, ORDERS_TARGET, checkpoint)
 
 
 def newest_orders_streamed(spark: SparkSession, data_dir: str) -> DataFrame:

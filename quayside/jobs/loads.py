@@ -215,13 +215,15 @@ def incremental_load(
 
 
 def _load_ranges(lake: Lake, target: str, stage: DataFrame, keys: list[str], rebuild: bool) -> None:
-    """Put the stage into a target kept in ranges of its key; a target not kept so yet is laid out first."""
+    """Put the stage into a target kept in ranges of its key; a target not kept so yet is written whole."""
     store = lake.store
     if rebuild:
         store_in_ranges(store, target, stage, keys[0], lake.rows_per_range)
         return
     if not store.layout(target):
-        store_in_ranges(store, target, store.read(target), keys[0], lake.rows_per_range)
+        old = store.read(target)
+        store_in_ranges(store, target, upsert(old, align_to_target(stage, old.schema), keys), keys[0], lake.rows_per_range)
+        return
     staged = f"stage.{target}"
     store.publish(staged, align_to_target(stage, store.read(target).schema))
     merge_ranges(store, target, store.read(staged))
@@ -230,12 +232,12 @@ def _load_ranges(lake: Lake, target: str, stage: DataFrame, keys: list[str], reb
 def sync_source_deletes(lake: Lake, target_name: str, source: DataFrame, key: str) -> DataFrame:
     """Move the target rows whose key is gone from the complete ``source`` to ``archive.{target_name}``.
 
-    The archive is written before the rows leave the target and holds every row once,
+    The archive is written before the rows leave the target and holds every version of a row once,
     so a job that stopped in between can run again.
     """
     store, archive = lake.store, f"archive.{target_name}"
     kept, removed = split_deleted(store.read(target_name), source, key)
-    store.publish(archive, upsert(store.read(archive), removed, key) if store.exists(archive) else removed)
+    store.publish(archive, upsert(store.read(archive), removed, [key, BATCH_COLUMN]) if store.exists(archive) else removed)
     buckets = store.bucket_spec(target_name)
     store.publish(target_name, bucketed_input(kept, buckets), bucket_by=buckets)
     return store.read(target_name)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -140,17 +139,12 @@ def scan_query(spark: SparkSession, source: FileSource | JdbcSource, query: str,
 
     For JDBC the query text is sent to the database, so only its rows and
     columns leave it.  For files, ``tables`` maps each name used in the query
-    to (schema, table); they are bound as temporary views and Spark pushes
+    to (schema, table); Spark pushes
     the query's filters and projection into the file scans.
     """
     if isinstance(source, JdbcSource):
         return jdbc_query_reader(spark, source, query).load()
-    text = query
-    for view, (schema, table) in (tables or {}).items():
-        unique = f"{view}_{uuid.uuid4().hex[:12]}"
-        source.reader(spark).load(source.path(schema, table)).createOrReplaceTempView(unique)
-        text = text.replace(f"{{{view}}}", unique)
-    return spark.sql(text)
+    return spark.sql(query, **{name: source.reader(spark).load(source.path(*table)) for name, table in (tables or {}).items()})
 
 
 def range_predicates(column: str, lower: int, upper: int, num_partitions: int) -> list[Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.sinks.ranges import RANGE, range_of, touched_ranges
 from quayside.sinks.tables import TableStore, bucketed_input
 
 BATCH = "batch_exec_date"
@@ -62,7 +63,8 @@ def stream_upsert(
     """Apply landed rows to ``target`` so each key keeps its newest landed row.
 
     The target must exist (adopt or publish it first) and hold one row per
-    key.  With ``buckets`` the target is kept bucketed by key, so the joins
+    key.  Of a target kept in ranges of its key, a micro-batch rewrites only those it
+    touches.  With ``buckets`` the target is kept bucketed by key, so the joins
     against it shuffle only the micro-batch.  Every micro-batch recomputes only the keys it touches (their
     target rows against the arrived rows); untouched rows pass through the
     anti join unchanged, and the result is published as a new version.
@@ -72,8 +74,13 @@ def stream_upsert(
     bucket_by = (buckets, [key]) if buckets else None
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        current = store.read(target)
         arrived = batch.select(*columns)
+        if layout := store.layout(target):
+            touched = touched_ranges(store, target, arrived)
+            merged = newest_per_key(store.read_some(target, touched).unionByName(arrived), key)
+            store.replace_parts(target, merged.withColumn(RANGE, range_of(layout)), RANGE, touched)
+            return
+        current = store.read(target)
         touched = arrived.select(key).distinct()
         contenders = current.join(touched, key, "left_semi").select(*columns).unionByName(arrived)
         untouched = current.join(touched, key, "left_anti").select(*columns)
