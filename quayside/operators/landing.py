@@ -28,7 +28,7 @@ def _landing_keys(key: str) -> list[str]:
 
 def _rows_of_repeated_keys(landed: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
     """Landed rows whose (batch, landing, key) is in ``repeated`` (a small, pre-aggregated set)."""
-    return landed.join(repeated.select(*_landing_keys(key)), _landing_keys(key), "left_semi")
+    return landed.alias("l").join(repeated.alias("r"), [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in _landing_keys(key)], "left_semi")
 
 
 def landed_batch_profile(landed: DataFrame, watermark_column: str = "order_date", key: str = "order_id") -> DataFrame:
