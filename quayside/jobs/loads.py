@@ -237,7 +237,9 @@ def sync_source_deletes(lake: Lake, target_name: str, source: DataFrame, key: st
     """
     store, archive = lake.store, f"archive.{target_name}"
     kept, removed = split_deleted(store.read(target_name), source, key)
-    store.publish(archive, upsert(store.read(archive), removed, [key, BATCH_COLUMN]) if store.exists(archive) else removed)
+    # An order that comes back and is deleted again has another version, written by a later batch.
+    version = [c for c in (key, BATCH_COLUMN) if c in removed.columns]
+    store.publish(archive, upsert(store.read(archive), removed, version) if store.exists(archive) else removed)
     buckets = store.bucket_spec(target_name)
     store.publish(target_name, bucketed_input(kept, buckets), bucket_by=buckets)
     return store.read(target_name)
