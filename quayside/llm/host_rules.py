@@ -59,6 +59,23 @@ def measure(text: Column) -> Column:
     ))
 
 
+def prior_strength(docs: float, failed: float, count: float, squares: float, spread: float) -> float:
+    """Documents that the beta prior of the hosts' failure rates is worth, between 1 and a million.
+
+    Takes the sums over all ``count`` hosts of their documents, failures, squared documents
+    and squared failures per document.
+    """
+    if not docs:
+        return 1e6
+    rate = failed / docs
+    # Moments of the hosts' rates: what exceeds the variance of chance is the hosts' own.  Chance
+    # explains less of a small host's rate the more the hosts differ, hence its part in the divisor.
+    chance, part = rate * (1 - rate), (count - 1) / docs
+    left = 1 - squares / docs**2 - part
+    own = (spread / docs - rate**2 - chance * part) / left if left > 1e-9 else 0.0
+    return min(max(chance / own - 1, 1.0), 1e6) if own > 0 else 1e6
+
+
 def host_verdicts(measured: DataFrame, max_failures: float) -> DataFrame:
     """Documents, failures and shrunk failure rate of every host, and whether it fails."""
     hosts = measured.where("source IS NOT NULL").groupBy("source").agg(
@@ -67,10 +84,7 @@ def host_verdicts(measured: DataFrame, max_failures: float) -> DataFrame:
     total = hosts.agg(F.sum("n"), F.sum("failed"), F.count("*"), F.sum(F.col("n").cast("double") ** 2), F.sum(F.col("failed").cast("double") ** 2 / F.col("n"))).first()
     docs, failed, count, squares, spread = (float(x or 0) for x in total)
     rate = failed / docs if docs else 0.0
-    # Moments of the hosts' rates: what exceeds the variance of chance is the hosts' own.
-    chance = rate * (1 - rate)
-    own = (spread / docs - rate**2 - chance * (count - 1) / docs) / (1 - squares / docs**2) if count > 1 else 0.0
-    strength = min(max(chance / own - 1, 1.0), 1e6) if own > 0 else 1e6
+    strength = prior_strength(docs, failed, count, squares, spread)
     shrunk = (F.col("failed") + rate * strength) / (F.col("n") + strength)
     return hosts.select("source", shrunk.alias("host_failure_rate"), (shrunk > max_failures).alias("host_failed"))
 
