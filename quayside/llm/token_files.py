@@ -18,21 +18,24 @@ from pyspark.sql import functions as F
 from quayside.llm.slices import text_slices
 from quayside.llm.token_ids import TokenIds
 
-FILE_SCHEMA = "part int, doc_id long, first long, ids array<int>"
+FILE_SCHEMA = "part int, doc_id long, stop long, ids array<int>"
+TOTALS_SCHEMA = "part int, total long"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, stripe_bytes: int = 64 << 20) -> None:
-    """Encode every document, ``end_id`` last, into a new folder of ORC files.
+    """Encode every document, ``end_id`` last, into a new folder.
 
-    ``docs`` needs doc_id and text; a null text is empty.  Rows with the same id follow
-    each other, rows without an id come first.  ``part`` numbers the files in order and
-    ``first`` counts the ids of one file before the document.
+    ``docs`` needs doc_id and text; a null text is empty, and an empty table gives no
+    rows.  Rows with the same id follow each other in order of their texts, rows without an id come
+    first.  The ids are in the ORC files of ``ids``, where ``part`` numbers the files in
+    order and ``stop`` counts the ids of one file up to the document's last.  ``totals`` has
+    the ids of each file, so that a reader knows where a file starts without opening the others.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, first = TokenIds(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = TokenIds(tokenizer), TaskContext.get().partitionId(), 0
         for batch in text_slices(batches):
             ids, ends = encoder.encode(batch.column("text"))
             rows = batch.num_rows
@@ -40,29 +43,32 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             ends = ends + np.arange(rows + 1)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(rows, part, np.int32)), batch.column("doc_id"), pa.array(first + ends[:-1]), lists],
-                names=["part", "doc_id", "first", "ids"],
+                [pa.array(np.full(rows, part, np.int32)), batch.column("doc_id"), pa.array(before + ends[1:]), lists],
+                names=["part", "doc_id", "stop", "ids"],
             )
-            first += int(ends[-1])
+            before += int(ends[-1])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (
         ordered.mapInArrow(encode, FILE_SCHEMA)
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.create.index", "true")
         .option("orc.stripe.size", str(stripe_bytes))
-        .orc(path)
+        .orc(f"{path}/ids")
     )
+    files = docs.sparkSession.read.schema(FILE_SCHEMA).orc(f"{path}/ids")
+    files.groupBy("part").agg(F.max("stop").alias("total")).write.parquet(f"{path}/totals")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token folder: doc_id, start (ids of all documents before it) and ids."""
-    files = spark.read.schema(FILE_SCHEMA).orc(path)
-    totals = files.groupBy("part").agg(F.sum(F.size("ids")).alias("n"))
+    files = spark.read.schema(FILE_SCHEMA).orc(f"{path}/ids")
     # One row per file: a window over them without a key stays small.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return files.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "ids")
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{path}/totals")
+    before = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    start = F.col("before") + F.col("stop") - F.size("ids")
+    return files.join(F.broadcast(before), "part").select("doc_id", start.alias("start"), "ids")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
