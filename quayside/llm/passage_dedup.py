@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from quayside.llm.candidates import with_shared_marks, without_spans
 from quayside.llm.slices import SLICE_BYTES, raw_bytes, text_slices
 from quayside.llm.storage import written
-from quayside.llm.word_hashes import hash_words, joined, mixed, sliding_min, window_hashes, within_texts
+from quayside.llm.word_hashes import as_longs, hash_words, joined, mixed, sliding_min, window_hashes, within_texts
 
 #: Most words that a symbol may stand for after each round.
 ROUNDS = (2, 4, 4)
 #: A run or pair across a passage's end hides fewer words of it than the symbol has, twice a round.
 MARGIN = sum(2 * (most - 1) for most in ROUNDS)
+#: Makes the second hash of a window independent of the first.
+CHECK = np.uint64(0xA5A5F00D5EED1234)
 SHORTEST_WINDOW = 2 * MARGIN + 2 * max(ROUNDS)
 
 
@@ -82,7 +84,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     consecutive words of one document; it is repeated if a document with a smaller id
     holds the same words.  Windows are judged on the texts as given.  White space around
     what is cut stays; untouched texts stay as they are, and null texts become empty.
-    Rows with the same id do not cut each other; rows without an id come last.
+    Rows with the same id do not cut each other; rows without an id come last.  An empty
+    table gives no rows.  Windows are the same if two independent 64-bit hashes of their words agree.
     """
     if window < SHORTEST_WINDOW:
         raise ValueError(f"windows need {SHORTEST_WINDOW} words at least")
@@ -96,7 +99,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         for batch in text_slices(batches):
             words, starts, ends, bounds = hash_words(batch.column("text"))
             offsets = raw_bytes(batch.column("text"))[1]
-            found, whole, valid = window_marks(words, bounds, window), window_hashes(words, window), within_texts(bounds, window)
+            found, valid = window_marks(words, bounds, window), within_texts(bounds, window)
+            whole, check = window_hashes(words, window), window_hashes(mixed(words ^ CHECK), window)
             wanted = np.zeros(len(valid), bool)
             for n, shared in enumerate(batch.column("shared")):
                 part = slice(bounds[n], min(bounds[n + 1], len(valid)))
@@ -104,16 +108,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             at = np.flatnonzero(wanted & valid)
             text = np.searchsorted(bounds, at, side="right") - 1
             yield pa.RecordBatch.from_arrays([
-                pa.array(whole[at].view(np.int64)), batch.column("doc_id").take(pa.array(text)), batch.column("variant").take(pa.array(text)),
+                as_longs(whole[at]), as_longs(check[at]), batch.column("doc_id").take(pa.array(text)), batch.column("variant").take(pa.array(text)),
                 pa.array((starts[at] - offsets[text]).astype(np.int32)), pa.array((ends[at + window - 1] - offsets[text]).astype(np.int32)),
-            ], names=["window", "doc_id", "variant", "start", "end"])
+            ], names=["window", "check", "doc_id", "variant", "start", "end"])
 
     marked = written(with_shared_marks(docs, marks, within=False, slice_bytes=SLICE_BYTES), "marked-texts")
     searched = marked.where("shared IS NOT NULL").select("doc_id", "variant", "text", "shared")
-    found = searched.mapInArrow(windows, "window long, doc_id long, variant int, start int, end int")
-    first = found.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    first = written(first.select("window", "first_id"), "repeated-windows")  # a table of its own, so that Spark can split a frequent window's join
-    spans = found.join(first, "window").where("doc_id > first_id")
+    found = searched.mapInArrow(windows, "window long, check long, doc_id long, variant int, start int, end int")
+    first = found.groupBy("window", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    first = written(first.select("window", "check", "first_id"), "repeated-windows")  # a table of its own, so that Spark can split a frequent window's join
+    spans = found.join(first, ["window", "check"]).where("doc_id > first_id")
     left = without_spans(marked, spans, lambda data: len(data.split()), window)
     columns = [F.col("kept").cast("string").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     return left.select(*columns)
