@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Tokens that a turn's marks and role take.
 TURN_MARKS = 4
+#: Windows are filled within stretches of so many budgets, so that no long conversation is held as a whole.
+STRETCH = 32
 
 
 def escape(text: Column) -> Column:
@@ -33,15 +35,29 @@ def count_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")).cast("long")
 
 
+def window_firsts(budget: int, room: Column) -> Column:
+    """Index of the first turn of every window: each one takes all turns whose running sum still fits."""
+    limit = lambda base: F.when(base == 0, F.lit(budget).cast("long")).otherwise(room)  # nothing is repeated in the first window
+    opened = F.struct(F.lit(0).alias("at"), F.get("turns", F.lit(0)).start.alias("base"), F.array(F.lit(0)).alias("firsts"))
+
+    def take(a: Column, turn: Column) -> Column:
+        full = (turn.end - a.base > limit(a.base)) & (turn.start > a.base)
+        return F.struct(
+            (a.at + 1).alias("at"), F.when(full, turn.start).otherwise(a.base).alias("base"),
+            F.when(full, F.concat(a.firsts, F.array(a.at))).otherwise(a.firsts).alias("firsts"))
+
+    return F.aggregate("turns", opened, take, lambda a: a.firsts)
+
+
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
     """Training texts of every conversation.
 
     ``turns`` needs conv_id, turn, role and text; null roles and texts are empty, turns
     with the same number follow each other in order of role and text, and repeated rows
-    stay.  Returns a row per window: conv_id, window (where it starts, in tokens), text,
-    new_from (characters before its first new turn) and loss (start and length, in
-    characters, of each text to learn from).  A single turn beyond the budget gets a
-    window of its own.
+    stay.  An empty table gives no rows; other columns are ignored.  Returns a row per window: conv_id, window
+    (where it starts, in tokens), text, new_from (characters before its first new turn) and loss (start and length, in
+    characters, of each text to learn from).  A window holds the system turn, at most ``history`` tokens of the
+    turns before it and as many new turns as ``budget`` has room for, but one at least, however long.
     """
     turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
@@ -49,40 +65,36 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     cost = turns.withColumn("cost", count_tokens(F.col("text")) + TURN_MARKS)
     summed = (
         cost.withColumn("end", F.sum("cost").over(so_far))
-        .withColumn("opening", F.first(F.struct("role", "text", "cost")).over(so_far))
+        .withColumn("system_cost", F.first(F.when(F.col("role") == "system", F.col("cost")).otherwise(0)).over(so_far))
         .withColumn("start", F.col("end") - F.col("cost"))
-        .withColumn("system", F.when(F.col("opening.role") == "system", F.col("opening")))
     )
-    # Turns are dealt by where they start into stretches of half the room; none but the last of a
-    # stretch can be longer than that, and it then stands alone: the others fit the room together.
-    room = F.greatest(F.lit(2), budget - history - F.coalesce("system.cost", F.lit(0)))
-    half = F.floor(room / 2)
-    summed = summed.withColumn("stretch", F.floor(F.col("start") / half)).withColumn("alone", F.col("cost") > half)
-    window = Window.partitionBy("conv_id", "stretch", "alone")
-    placed = summed.withColumn("window", F.min("start").over(window)).withColumn("next", F.max("end").over(window))
-    last = F.max("end").over(Window.partitionBy("conv_id"))
-    is_opening = F.col("system").isNotNull() & (F.col("start") == 0)
-    again = (F.col("next") - F.col("start") <= history) & (F.col("next") < F.col("last")) & ~is_opening
-    shown = placed.withColumn("last", last).withColumn("shown", F.explode(F.filter(F.array(
-        F.struct(F.col("window").alias("at"), F.lit(False).alias("repeated")),
-        F.when(again, F.struct(F.col("next").alias("at"), F.lit(True).alias("repeated"))),
-    ), lambda x: x.isNotNull())))
-    turn = F.struct("start", F.col("shown.repeated").alias("repeated"), "role", "text")
-    windows = shown.groupBy("conv_id", F.col("shown.at").alias("window")).agg(
-        F.array_sort(F.collect_list(turn)).alias("turns"), F.first("system").alias("system")
+    stretches = summed.groupBy("conv_id", F.floor(F.col("start") / (STRETCH * budget)).alias("stretch")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end", "role", "text"))).alias("turns"), F.first("system_cost").alias("system_cost")
+    )
+    firsts = stretches.withColumn("firsts", window_firsts(budget, budget - history - F.col("system_cost")))
+    count = lambda first, i: F.coalesce(F.get("firsts", i + 1), F.size("turns")) - first
+    filled = firsts.select("conv_id", F.explode(F.transform("firsts", lambda first, i: F.slice("turns", first + 1, count(first, i)))).alias("new"))
+    in_order = Window.partitionBy("conv_id").orderBy("window")
+    opening = F.first(F.get("new", F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_system = lambda t: (t.start == 0) & (t.role == "system")
+    recent = F.filter("new", lambda t: (F.element_at("new", -1).end - t.start <= history) & ~is_system(t))
+    windows = (
+        filled.withColumn("window", F.get("new", F.lit(0)).start).withColumn("recent", recent)
+        .withColumn("again", F.coalesce(F.lag("recent").over(in_order), F.array()))
+        .withColumn("opening", opening)
     )
-    head = F.when((F.col("window") > 0) & F.col("system").isNotNull(), F.array(F.struct(
-        F.lit(-1).cast("long").alias("start"), F.lit(True).alias("repeated"), F.col("system.role").alias("role"), F.col("system.text").alias("text"))))
-    parts = F.transform(F.concat(F.coalesce(head, F.array()), "turns"), lambda t: F.struct(
-        t.repeated.alias("repeated"), (t.role == "assistant").alias("learned"),
-        F.concat(F.lit(START), escape(t.role), F.lit(MIDDLE)).alias("before"), escape(t.text).alias("text")))
+    head = F.when((F.col("window") > 0) & is_system(F.col("opening")), F.array("opening")).otherwise(F.array())
+    part = lambda repeated: lambda t: F.struct(
+        F.lit(repeated).alias("repeated"), (t.role == "assistant").alias("learned"),
+        F.concat(F.lit(START), escape(t.role), F.lit(MIDDLE)).alias("before"), escape(t.text).alias("text"))
+    parts = F.concat(F.transform(F.concat(head, "again"), part(True)), F.transform("new", part(False)))
     width = lambda p: F.length(p.before) + F.length(p.text) + len(END)
     empty = F.struct(F.lit(0).alias("at"), F.lit(0).alias("new_from"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))
     marks = F.aggregate("parts", empty, lambda a, p: F.struct(
         (a.at + width(p)).alias("at"),
         F.when(p.repeated, a.at + width(p)).otherwise(a.new_from).alias("new_from"),
         F.when(p.learned & ~p.repeated, F.concat(a.loss, F.array(F.struct((a.at + F.length(p.before)).alias("start"), F.length(p.text).alias("length"))))).otherwise(a.loss).alias("loss")))
-    return windows.withColumn("parts", parts).select(
+    return windows.select("conv_id", "window", parts.alias("parts")).select(
         "conv_id", "window", F.array_join(F.transform("parts", lambda p: F.concat(p.before, p.text, F.lit(END))), "").alias("text"), marks.alias("marks"),
     ).select("conv_id", "window", "text", "marks.new_from", "marks.loss")
 

@@ -64,10 +64,16 @@ def test_quality_measures(docs, none):
         windows = list(zip(words, words[1:], words[2:]))
         counts = Counter(windows)
         repeated = {i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(3)}
-        return len(words), len(repeated), len(words) < 50 or 2 * len(repeated) > len(words)
-
-    got = host_rules.quality_verdicts(docs).select("doc_id", "n_words", "n_repeat_words", "base_failed").collect()
-    same(got, [(i, *measures(t)) for i, t in TEXTS])
+        lines = [x for x in (text or "").split("\n") if WORDS.search(x)]
+        return (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
+            len(repeated), len(words) < 50 or 2 * len(repeated) > len(words),
+        )
+
+    marked = [(50, "# a\nb\n# a\n\n \n \nb\r\n<é>|"), (51, "\n".join(["x y", "x y ", "x y"] * 30))]
+    rows = docs.unionByName(docs.sparkSession.createDataFrame([(i, t, "en", "h", 0) for i, t in marked], SCHEMA))
+    got = host_rules.quality_verdicts(rows).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    same(got.collect(), [(i, *measures(t)) for i, t in TEXTS + marked])
     assert host_rules.quality_verdicts(none).count() == 0
 
 
@@ -77,6 +83,15 @@ def test_hosts_that_fail_take_their_documents_along(spark):
     assert kept == set(range(100, 140))
 
 
+@pytest.mark.parametrize("per_host", [2, 5, 20])
+def test_prior_finds_the_spread_of_small_hosts(per_host):
+    rng = np.random.default_rng(1)
+    docs = np.full(20000, per_host)
+    failed = rng.binomial(docs, rng.beta(1, 3, len(docs)))
+    found = host_rules.prior_strength(docs.sum(), failed.sum(), len(docs), (docs**2).sum(), (failed**2 / docs).sum())
+    assert found == pytest.approx(4, rel=0.1)
+
+
 def test_passages_are_cut_from_later_documents(docs, none):
     first: dict = {}
     split = [(i, WORDS.findall(t or "")) for i, t in TEXTS]
@@ -153,7 +168,15 @@ def test_word_store_gives_the_tokenizers_ids():
 
 
 def test_packing_holds_every_piece_once(docs, none):
-    rows = sequence_packing.pack_documents(docs, VOCABULARY, capacity=512).collect()
+    from tokenizers import Tokenizer
+
+    whole, wanted = Tokenizer.from_file(VOCABULARY), []
+    for i, text in TEXTS:
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        wanted += [(i, k // 512, k, len(ids[k : k + 512]), zlib.crc32(ids[k : k + 512])) for k in range(0, len(ids), 512)]
+    packed = sequence_packing.pack_documents(docs, VOCABULARY, capacity=512)
+    rows = packed.collect()
+    same([(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows], wanted)
     placed: dict = {}
     for r in rows:
         placed.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -180,13 +203,28 @@ def test_matching_places_every_length(seed):
     assert len(used) <= 1.25 * sum(k * n for k, n in counts.items()) / 100
 
 
-def test_token_files_read_back(spark, docs, tmp_path):
-    token_files.write_token_files(docs, f"{tmp_path}/ids", VOCABULARY)
-    rows = sorted(token_files.read_token_files(spark, f"{tmp_path}/ids").collect(), key=lambda r: r.start)
-    assert [r.start for r in rows] == [sum(len(p.ids) for p in rows[:k]) for k in range(len(rows))]
-    assert [r.doc_id for r in rows] == sorted((i for i, _ in TEXTS), key=lambda i: -1 if i is None else i)
-    digests = {r.start: r for r in token_files.token_digests(token_files.read_token_files(spark, f"{tmp_path}/ids")).collect()}
-    assert all(digests[r.start].ids_crc32 == zlib.crc32(np.array(r.ids, "<u4")) for r in rows)
+def test_token_files_read_back(spark, docs, none, tmp_path):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(VOCABULARY)
+    token_files.write_token_files(docs.repartition(5), f"{tmp_path}/some", VOCABULARY)
+    stored = token_files.read_token_files(spark, f"{tmp_path}/some")
+    at, wanted = 0, []
+    for i, text in sorted(TEXTS, key=lambda row: (-1 if row[0] is None else row[0], row[1] or "")):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 2]
+        wanted.append((i, at, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        at += len(ids)
+    same(token_files.token_digests(stored).collect(), wanted)
+
+    token_files.write_token_files(none, f"{tmp_path}/none", VOCABULARY)
+    assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_looking_up_a_document_reads_the_ids_once_and_filtered(spark, docs, tmp_path):
+    token_files.write_token_files(docs, f"{tmp_path}/some", VOCABULARY)
+    plan = token_files.read_token_files(spark, f"{tmp_path}/some").where("doc_id = 7")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan orc" in line]
+    assert len(scans) == 1 and "EqualTo(doc_id,7)" in scans[0]
 
 
 def test_licences(docs):
@@ -209,6 +247,44 @@ def test_chat_windows_read_back(spark):
     assert digest[2].n_turns == 2 and digest[None].n_turns == 1
 
 
+def test_chat_windows_are_full_and_keep_the_budget(spark):
+    # Turns made up for the test.
+    rng = np.random.default_rng(4)
+    turns = [(1, 0, "system", prose(1, 9)), *((1, k, ("user", "assistant")[k % 2 == 0], prose(k, int(rng.integers(1, 60)))) for k in range(1, 1500))]
+    turns += [(2, k, "user", prose(k, 30)) for k in range(50)] + [(3, 0, "user", prose(5, 900)), (3, 1, "assistant", "yes")]
+    budget, history, marks = 400, 80, chat_windows.TURN_MARKS
+    cost = {(c, text): len(text.split()) + marks for c, _, _, text in turns}
+
+    wanted = []
+    for conv in (1, 2, 3):
+        mine = [(role, text) for c, _, role, text in turns if c == conv]
+        system, at, base, limit = mine[0][0] == "system", 0, 0, budget
+        room = budget - history - (cost[conv, mine[0][1]] if system else 0)
+        new: list = []
+        stretch = 0
+        for role, text in mine:
+            end = at + cost[conv, text]
+            if new and (end - base > limit or at // (chat_windows.STRETCH * budget) > stretch):
+                wanted.append((conv, base, tuple(new)))
+                new, base, limit = [], at, room
+            stretch = at // (chat_windows.STRETCH * budget)
+            new.append((role, text))
+            at = end
+        wanted.append((conv, base, tuple(new)))
+
+    windows = chat_windows.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget, history)
+    read = chat_windows.read_windows(windows).collect()
+    same([(r.conv_id, r.window, tuple((t.role, t.text) for t in r.turns)) for r in read], wanted)
+    for r in windows.collect():
+        shown = [t.split(chat_windows.MIDDLE)[1] for t in r.text.split(chat_windows.END)[:-1]]
+        new = r.text[r.new_from :].count(chat_windows.END)
+        assert new == 1 or sum(cost[r.conv_id, t] for t in shown) <= budget
+        assert r.conv_id != 1 or shown[0] == turns[0][3]
+        assert r.window == 0 or r.conv_id == 3 or len(shown) > new
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_windows.conversation_digests(none).count() == 0
+
+
 def test_languages_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = language_mixture.identify_languages(docs).where("held_out")
