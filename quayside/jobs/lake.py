@@ -37,6 +37,8 @@ class Lake:
     inserting every copy.  With ``quarantine_stage_rows`` staged rows that
     cannot be merged or watermarked are appended, with their reason, to
     ``quarantine.{targetTable}`` and only the good rows are merged.
+    With ``count_rows`` every load adds the rows that it read, rejected and wrote to
+    ``control.row_counts``.  They are counted while they are written, not by another scan.
     """
 
     spark: SparkSession
@@ -53,6 +55,7 @@ class Lake:
     quarantine_stage_rows: bool = False
     rows_per_range: int | None = None
     write_only_changes: bool = False
+    count_rows: bool = False
 
     @classmethod
     def at(

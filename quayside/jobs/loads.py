@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.batch_ids import NO_WATERMARK
@@ -19,7 +19,7 @@ from quayside.jobs.lake import Lake
 from quayside.operators.audit import BATCH_COLUMN, EXTRACT_TIME_COLUMN, add_audit_columns
 from quayside.operators.dedup import keep_latest
 from quayside.operators.history import split_deleted
-from quayside.operators.landing import split_bad_rows
+from quayside.operators.landing import quarantine_reason, split_bad_rows
 from quayside.operators.merge import upsert
 from quayside.operators.schema import align_to_target
 from quayside.operators.watermark import incremental_extract
@@ -29,6 +29,11 @@ from quayside.sinks.tables import bucketed_input, land_batch
 from quayside.sources.tables import read_landed_batch, scan_partitioned, scan_query, scan_table
 
 
+#: Rows that every load read, rejected and wrote, where the lake counts them.
+ROW_COUNTS = "control.row_counts"
+COUNTS = "source_name string, table_name string, exec_date string, rows_read long, rows_rejected long, rows_written long"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The typed settings of one table config."""
@@ -132,6 +137,26 @@ def _set_aside(lake: Lake, name: str, rows: DataFrame) -> None:
         lake.store.publish(name, rows)
 
 
+def _counted(lake: Lake, rows: DataFrame, write: Callable[[DataFrame], object], rejected: Column | None = None) -> dict[str, int]:
+    """Write ``rows``; returns how many they were and, if the lake counts rows, how many are ``rejected``."""
+    if not lake.count_rows:
+        write(rows)
+        return {}
+    seen = Observation()
+    write(rows.observe(seen, F.count("*").alias("rows"), F.count_if(rejected if rejected is not None else F.lit(False)).alias("rejected")))
+    return seen.get
+
+
+def _log_counts(lake: Lake, spec: TableSpec, batch_id: str, landed: dict[str, int], written: int | None = None) -> None:
+    """Keep the counts of a load that has replaced its target; without ``written`` all good rows were."""
+    if not lake.count_rows:
+        return
+    read, rejected = landed["rows"], landed["rejected"]
+    row = (spec.source_name, spec.table_name, batch_id, read, rejected, read - rejected if written is None else written)
+    lake.store.ensure(ROW_COUNTS, COUNTS)
+    lake.store.append(ROW_COUNTS, lake.spark.createDataFrame([row], COUNTS))
+
+
 def _database_copy(lake: Lake, spec: TableSpec) -> Callable[[DataFrame], None] | None:
     """Replaces the target's copy in the database, when one is configured.
 
@@ -155,9 +180,11 @@ def full_load(lake: Lake, spec: TableSpec, batch_id: str, extract_time: datetime
     stays whole until the new version is published.
     """
     extract = add_audit_columns(source if source is not None else read_source(lake, spec), batch_id, extract_time or _now())
-    landed_at = land_batch(extract, batch_dir(lake, spec, batch_id))
+    landed_at = batch_dir(lake, spec, batch_id)
+    counts = _counted(lake, extract, lambda rows: land_batch(rows, landed_at))
     landed = read_landed_batch(lake.spark, landed_at)
     lake.store.publish(spec.target_name, landed, before_switch=_database_copy(lake, spec))
+    _log_counts(lake, spec, batch_id, counts)
     return lake.store.read(spec.target_name)
 
 
@@ -184,7 +211,9 @@ def incremental_load(
     src = source if source is not None else read_source(lake, spec)
     delta = incremental_extract(src, spec.watermark_column, watermark, spec.lookback_days, target_exists and not rebuild)
     extract = add_audit_columns(delta, batch_id, extract_time or _now())
-    landed_at = land_batch(extract, batch_dir(lake, spec, batch_id))
+    landed_at = batch_dir(lake, spec, batch_id)
+    bad_row = quarantine_reason(spec.watermark_column).isNotNull() if lake.quarantine_stage_rows else None
+    counts = _counted(lake, extract, lambda rows: land_batch(rows, landed_at), bad_row)
     stage = read_landed_batch(lake.spark, landed_at)
     if lake.keep_stage_tables and spec.stage_schema:
         lake.store.publish(f"{spec.stage_schema}.{spec.target_table}", stage)
@@ -197,9 +226,21 @@ def incremental_load(
     if lake.write_only_changes and not rebuild:
         columns = [c for c in stage.columns if c not in (EXTRACT_TIME_COLUMN, BATCH_COLUMN)]
         stage = changed_rows(stage, lake.store.read(spec.target_name), keys, columns)
+    written = None
+    if lake.count_rows and (lake.dedupe_stage_keys or lake.write_only_changes):
+        left = f"stage.{spec.target_name}.left"
+        written = _counted(lake, stage, lambda rows: lake.store.publish(left, rows))["rows"]
+        stage = lake.store.read(left)
+    _merge_stage(lake, spec, stage, keys, rebuild)
+    _log_counts(lake, spec, batch_id, counts, written)
+    return lake.store.read(spec.target_name)
+
+
+def _merge_stage(lake: Lake, spec: TableSpec, stage: DataFrame, keys: list[str], rebuild: bool) -> None:
+    """Upsert the stage into the target, or make it the target."""
     if lake.rows_per_range and can_range(stage, keys) and lake.target_database is None:
         _load_ranges(lake, spec.target_name, stage, keys, rebuild)
-        return lake.store.read(spec.target_name)
+        return
     bucket_by = (lake.target_buckets, keys) if lake.target_buckets else None
     if rebuild:
         lake.store.publish(spec.target_name, bucketed_input(stage, bucket_by), bucket_by=bucket_by, before_switch=_database_copy(lake, spec))
@@ -211,7 +252,6 @@ def incremental_load(
             # First write of this layout: the old target arrives unbucketed.
             merged = bucketed_input(merged, bucket_by)
         lake.store.publish(spec.target_name, merged, bucket_by=bucket_by, before_switch=_database_copy(lake, spec))
-    return lake.store.read(spec.target_name)
 
 
 def _load_ranges(lake: Lake, target: str, stage: DataFrame, keys: list[str], rebuild: bool) -> None:

@@ -123,6 +123,13 @@ class TableStore:
         self._change(name, add)
         return written
 
+    def ensure(self, name: str, schema: str) -> None:
+        """Create an empty table unless there is one, also if several writers try at once."""
+        if not self.exists(name):
+            version = f"{self.folder(name)}/v-{uuid.uuid4().hex}"
+            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(version)
+            self._change(name, lambda value: value or {"path": version})
+
     def compact(self, name: str, fold: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
         """Write the table as one version: ``fold`` of its current version and its appended parts.
 
