@@ -1,12 +1,16 @@
 """Removal of long byte strings that stand earlier in the corpus.
 
-Every window of bytes is placed by the smallest 32-byte hash in it, its anchor; equal
-windows have equal anchors at equal places.  The surroundings of anchors that occur
-more than once are sorted column by column, from the right: each round puts one more
-byte in front of every string and brings their order (the Burrows-Wheeler order of
-the collection) and the lengths of the common prefixes of neighbours up to date.
-Neighbours with a common prefix as long as a window are repeats, byte for byte.
-Spark's sorted shuffle files are the sequential storage the rounds read from.
+Every window of bytes is placed by the smallest 32-byte hash in it and the 32 bytes next
+to that on its longer side, its anchor; equal windows have equal anchors at equal
+places.  The surroundings of anchors that occur more than once are sorted column by
+column, from the right: each round puts one more byte in front of every string and
+brings their order (the Burrows-Wheeler order of the collection) and the lengths of
+the common prefixes of neighbours up to date.  Neighbours with a common prefix as long
+as a window are repeats, byte for byte.  Spark's sorted shuffle files are the
+sequential storage the rounds read from.
+
+Copies of a string are told apart from it where the texts are read, so what many
+documents share, or one repeats over and over, is not sent on time and again.
 """
 
 from __future__ import annotations
@@ -15,13 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.candidates import with_shared_marks, without_spans
 from quayside.llm.slices import raw_bytes, text_slices
 from quayside.llm.storage import written
-from quayside.llm.word_hashes import joined, sliding_min, within_texts
+from quayside.llm.word_hashes import joined, mixed, sliding_min, within_texts
 
 GRAM = 32
 #: Bits for a place within a slice; the rest of a key orders the hashes.
@@ -30,7 +35,10 @@ PLACE = np.uint64(28)
 SLICE = 1_000_000
 #: Strings sorted at once.
 STRINGS = 100_000
-CONTEXT = "anchor long, doc_id long, variant int, start int, before int, string binary"
+#: Strings that a reading task remembers at once, to know their copies.
+REMEMBERED = 100_000
+#: ``string`` is null where all of it, up to ``end``, is known to stand earlier.
+CONTEXT = "anchor long, doc_id long, variant int, start int, before int, end int, string binary"
 
 
 def anchored_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
@@ -49,11 +57,41 @@ def anchored_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     keys = grams >> PLACE << PLACE | np.arange(len(grams), dtype=np.uint64)
     anchor = (sliding_min(keys, window - GRAM + 1)[valid] & np.uint64((1 << int(PLACE)) - 1)).astype(np.int64)
     text = np.searchsorted(offsets, valid, side="right") - 1
+    # Common phrases are told apart by what stands next to them, on the side where the window has more.
+    anchor -= GRAM * (anchor - valid >= (window - GRAM) // 2)
     new = np.ones(len(valid), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(valid)) - 1
-    return grams[anchor[heads]], anchor[heads], valid[heads], valid[tails], text[heads]
+    place = anchor[heads]
+    return joined(grams[place], grams[place + GRAM]), place, valid[heads], valid[tails], text[heads]
+
+
+class KnownStrings:
+    """The earliest place seen of each string, for as many strings as there is room for."""
+
+    def __init__(self) -> None:
+        self.places: dict[tuple[bytes, int], tuple[int, int, int]] = {}
+
+    def repeats(self, strings: list[bytes], before: list[int], places: list[tuple[int, int, int]]) -> np.ndarray:
+        """Which strings are known from an earlier place; the others become known."""
+        repeated = np.zeros(len(strings), bool)
+        for n, (key, place) in enumerate(zip(zip(strings, before), places)):
+            if self.places.get(key, place) < place:
+                repeated[n] = True
+            else:
+                if len(self.places) >= REMEMBERED:
+                    self.places.clear()
+                self.places[key] = place
+        return repeated
+
+
+def merged_spans(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first and the last of each run of overlapping spans, given in order, of one text."""
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (start[1:] > end[:-1])
+    first = np.flatnonzero(new)
+    return first, np.append(first[1:], len(text))[: len(first)] - 1
 
 
 def repeated_columns(strings: list[bytes], before: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +138,7 @@ def repeated_columns(strings: list[bytes], before: np.ndarray, window: int) -> t
 def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     """Bytes of every document that no repeated window covers.
 
-    ``docs`` needs doc_id and text (UTF-8; null is empty).  A window of ``window`` bytes of
+    ``docs`` needs doc_id and text (UTF-8; null is empty).  A window of ``window`` bytes (96 at least) of
     one document is repeated if the same bytes start earlier: in a document with a smaller
     id, or before it in the same one.  Returns doc_id, n_bytes, kept (the remaining
     bytes, which may break a character) and n_spans (removed stretches).  Different texts
@@ -112,6 +150,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
         return anchors, text
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownStrings()
         for batch in text_slices(batches, limit=SLICE):
             anchors, place, head, tail, text = anchored_windows(batch.column("text"), window)
             data, offsets = raw_bytes(batch.column("text"))
@@ -121,17 +160,30 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
                 part = slice(ends[n], ends[n + 1])
                 wanted[part] = np.isin(anchors[part], np.asarray(shared.values).view(np.uint64))
             at, whole = np.flatnonzero(wanted), data.tobytes()
-            row = pa.array(text[at])
+            row, before = text[at], place[at] - head[at]
+            start, end = head[at] - offsets[row], tail[at] + window - offsets[row]
+            strings = [whole[a : b + window] for a, b in zip(head[at].tolist(), tail[at].tolist())]
+            ids, variants = (batch.column(c).to_numpy()[row] for c in ("doc_id", "variant"))
+            repeated = known.repeats(strings, before.tolist(), list(zip(ids.tolist(), variants.tolist(), start.tolist())))
+            new, old = np.flatnonzero(~repeated), np.flatnonzero(repeated)
+            first, last = merged_spans(row[old], start[old], end[old])
+            # Anything spreads the repeats over the tasks; they are compared with nothing.
+            spread = mixed((ids[old[first]] + start[old[first]]).astype(np.uint64))
+            rows = np.concatenate([new, old[first]])
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchors[at].view(np.int64)), batch.column("doc_id").take(row), batch.column("variant").take(row),
-                pa.array((head[at] - offsets[text[at]]).astype(np.int32)), pa.array((place[at] - head[at]).astype(np.int32)),
-                pa.array([whole[a : b + window] for a, b in zip(head[at].tolist(), tail[at].tolist())], pa.binary()),
-            ], names=["anchor", "doc_id", "variant", "start", "before", "string"])
+                pa.array(np.concatenate([anchors[at[new]], spread]).view(np.int64)), pa.array(ids[rows]), pa.array(variants[rows]),
+                pa.array(start[rows].astype(np.int32)), pa.array(before[rows].astype(np.int32)),
+                pa.array(end[np.concatenate([new, old[last]])].astype(np.int32)),
+                pa.array([strings[n] for n in new.tolist()] + [None] * len(first), pa.binary()),
+            ], names=["anchor", "doc_id", "variant", "start", "before", "end", "string"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, known = None, 0  # the first ``known`` rows held stand for rows already reported
         for batch in _then_none(_without_repeated_rows(batches)):
             if batch is not None:
+                sure = batch.column("string").is_null()
+                yield batch.filter(sure).select(["doc_id", "variant", "start", "end"])
+                batch = batch.filter(pc.invert(sure))
                 held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
                 if held.num_rows - known < STRINGS:
                     continue

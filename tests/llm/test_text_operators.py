@@ -109,10 +109,10 @@ def test_passages_are_cut_from_later_documents(docs, none):
     assert passage_dedup.remove_repeated_passages(none).count() == 0
 
 
-def test_bytes_are_cut_where_they_repeat(docs, none):
-    rows = [(i, t) for i, t in dict(TEXTS).items() if i is not None]
+def without_repeated_bytes(texts):
+    """(id, bytes, bytes left, cuts) of every text, by looking up each window."""
     wanted, seen = [], set()
-    for i, text in sorted(rows):
+    for i, text in sorted(texts):
         data = (text or "").encode()
         cut = bytearray(len(data))
         for k in range(len(data) - 99):
@@ -120,11 +120,35 @@ def test_bytes_are_cut_where_they_repeat(docs, none):
                 cut[k : k + 100] = b"\1" * 100
             seen.add(data[k : k + 100])
         wanted.append((i, len(data), bytes(b for b, c in zip(data, cut) if not c), len(re.findall(b"\1+", bytes(cut)))))
+    return wanted
+
+
+def test_bytes_are_cut_where_they_repeat(docs, none):
+    rows = [(i, t) for i, t in dict(TEXTS).items() if i is not None]
     got = byte_dedup.remove_repeated_bytes(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect()
-    same([(r.doc_id, r.n_bytes, bytes(r.kept), r.n_spans) for r in got], wanted)
+    same([(r.doc_id, r.n_bytes, bytes(r.kept), r.n_spans) for r in got], without_repeated_bytes(rows))
     assert byte_dedup.remove_repeated_bytes(none).count() == 0
 
 
+def test_bytes_are_cut_from_periodic_texts_and_common_lines(spark):
+    rng = np.random.default_rng(8)
+    lines = [prose(n, 9 + 3 * n) for n in range(8)]  # some shorter than a window, some longer
+    texts = [(n, " ".join(lines[k] if k < 8 else prose(100 * n + k, 4) for k in rng.integers(0, 12, 30))) for n in range(150)]
+    texts += [(200, " " * 30_000), (201, prose(50, 20) + " " * 5_000 + lines[7]), (202, "abc" * 3_000), (203, "x" + "abc" * 50), (150, lines[7]), (151, lines[7][:120])]
+    rng.shuffle(texts)
+    rows = spark.createDataFrame([(int(i), str(t)) for i, t in texts], "doc_id long, text string").repartition(3)
+    got = byte_dedup.remove_repeated_bytes(rows).collect()
+    same([(r.doc_id, r.n_bytes, bytes(r.kept), r.n_spans) for r in got], without_repeated_bytes([(int(i), str(t)) for i, t in texts]))
+
+
+def test_a_periodic_text_is_one_repeat():
+    anchors, place, head, tail, text = byte_dedup.anchored_windows(pa.array([" " * 5_000]), 100)
+    places = [(1, 0, start) for start in head.tolist()]
+    repeated = byte_dedup.KnownStrings().repeats([b" " * 100] * len(head), (place - head).tolist(), places)
+    first, last = byte_dedup.merged_spans(text[repeated], head[repeated], tail[repeated] + 100)
+    assert (~repeated).sum() == 1 and len(first) == 1 and tail[repeated][last[0]] + 100 == 5_000
+
+
 @pytest.mark.parametrize("most", [5_000_000, 100])
 def test_near_duplicates_equal_all_pairs(docs, most, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CLUSTER_SHINGLES", most)
