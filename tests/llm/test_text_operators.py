@@ -360,6 +360,45 @@ def test_benchmark_items_are_found_up_to_the_full_share_of_edits(spark):
     assert got == {n: n for n in (most // 2, most - 1, most)}
 
 
+@pytest.mark.parametrize("block", [20_000_000, 1_500])
+def test_benchmark_search_equals_comparing_every_item_with_every_text(spark, none, block):
+    # Items and damaged copies of them, made up for the test.
+    rng = np.random.default_rng(12)
+    items = [prose(300 + n, int(rng.integers(4, 30))) for n in range(40)]
+    items = [i for i in items if len(i) >= decontamination.SHORT] + [items[0]]  # one text under two ids
+
+    def damaged(text):
+        letters = list(text)
+        for _ in range(int(rng.integers(0, len(text) // 7 + 1))):
+            k = int(rng.integers(0, len(letters)))
+            letters[k : k + 1] = [["z"], [], [letters[k], "y"]][rng.integers(3)]
+        return "".join(letters)
+
+    texts = [(n, " ".join([prose(n, 9), damaged(items[n % len(items)]), prose(n + 1, 5), damaged(items[n * 7 % len(items)])])) for n in range(120)]
+    texts.append((502, items[3][:-9]))
+    docs = spark.createDataFrame([*texts, (500, None), (501, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    wanted = []
+    for doc, text in texts:
+        for n, item in enumerate(items):
+            distance = decontamination.best_match(item, decontamination.plain(text))[0]
+            if distance <= len(item) // 10:
+                wanted.append((doc, n, distance))
+    found = decontamination.find_benchmark_items(docs, benchmark, block=block)
+    same([(r.doc_id, r.item_id, r.distance) for r in found.collect()], wanted)
+    assert len(wanted) > 60
+    no_items = benchmark.where("item_id < 0")
+    assert decontamination.find_benchmark_items(none, benchmark).count() == decontamination.find_benchmark_items(docs, no_items).count() == 0
+
+
+def test_a_large_benchmark_is_searched_in_one_reading(spark):
+    benchmark = spark.range(20_000).selectExpr("id AS item_id", "repeat(concat(sha2(cast(id AS string), 256), ' '), 6) AS text")
+    docs = benchmark.where("item_id % 1000 = 0").selectExpr("item_id AS doc_id", "concat('so ', text) AS text")
+    found = decontamination.find_benchmark_items(docs, benchmark)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    same([(r.doc_id, r.item_id, r.distance) for r in found.collect()], [(n, n, 0) for n in range(0, 20_000, 1000)])
+
+
 def test_short_benchmark_items_match_whole_words(spark):
     # Questions and answers made up for the test.
     items = [(1, "Cat"), (2, "42"), (3, "in the library"), (4, "東京"), (5, " "), (6, None), (7, "why?")]
