@@ -42,11 +42,11 @@ CONTEXT = "anchor long, doc_id long, variant int, start int, before int, end int
 
 
 def anchored_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """Windows with one anchor in common, as runs: anchor hash, its place, first and last window, text."""
+    """Windows with one anchor in common, as runs: place and hash of its smallest part, its own hash and place, first and last window, text."""
     data, offsets = raw_bytes(texts)
     valid = np.flatnonzero(within_texts(offsets, window))
     if not len(valid):
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
+        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, *[np.int64] * 4))
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = np.empty(len(data), np.uint64)
     for k in range(min(8, len(data))):
@@ -55,16 +55,16 @@ def anchored_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     sixteen = joined(eight[:-8], eight[8:])
     grams = joined(sixteen[:-16], sixteen[16:])[: len(data) - GRAM + 1]
     keys = grams >> PLACE << PLACE | np.arange(len(grams), dtype=np.uint64)
-    anchor = (sliding_min(keys, window - GRAM + 1)[valid] & np.uint64((1 << int(PLACE)) - 1)).astype(np.int64)
+    smallest = (sliding_min(keys, window - GRAM + 1)[valid] & np.uint64((1 << int(PLACE)) - 1)).astype(np.int64)
     text = np.searchsorted(offsets, valid, side="right") - 1
     # Common phrases are told apart by what stands next to them, on the side where the window has more.
-    anchor -= GRAM * (anchor - valid >= (window - GRAM) // 2)
+    anchor = smallest - GRAM * (smallest - valid >= (window - GRAM) // 2)
     new = np.ones(len(valid), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+    new[1:] = (anchor[1:] != anchor[:-1]) | (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1])
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(valid)) - 1
-    place = anchor[heads]
-    return joined(grams[place], grams[place + GRAM]), place, valid[heads], valid[tails], text[heads]
+    part, place = smallest[heads], anchor[heads]
+    return part, grams[part], joined(grams[place], grams[place + GRAM]), place, valid[heads], valid[tails], text[heads]
 
 
 class KnownStrings:
@@ -146,19 +146,20 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     """
 
     def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        anchors, _, _, _, text = anchored_windows(texts, window)
-        return anchors, text
+        part, mark, _, _, _, _, text = anchored_windows(texts, window)
+        once = np.diff(part, prepend=-1) != 0  # a part may belong to two anchors, one on each side
+        return mark[once], text[once]
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownStrings()
         for batch in text_slices(batches, limit=SLICE):
-            anchors, place, head, tail, text = anchored_windows(batch.column("text"), window)
+            _, mark, anchors, place, head, tail, text = anchored_windows(batch.column("text"), window)
             data, offsets = raw_bytes(batch.column("text"))
             wanted = np.zeros(len(anchors), bool)
             ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
             for n, shared in enumerate(batch.column("shared")):
                 part = slice(ends[n], ends[n + 1])
-                wanted[part] = np.isin(anchors[part], np.asarray(shared.values).view(np.uint64))
+                wanted[part] = np.isin(mark[part], np.asarray(shared.values).view(np.uint64))
             at, whole = np.flatnonzero(wanted), data.tobytes()
             row, before = text[at], place[at] - head[at]
             start, end = head[at] - offsets[row], tail[at] + window - offsets[row]

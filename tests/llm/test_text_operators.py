@@ -142,7 +142,7 @@ def test_bytes_are_cut_from_periodic_texts_and_common_lines(spark):
 
 
 def test_a_periodic_text_is_one_repeat():
-    anchors, place, head, tail, text = byte_dedup.anchored_windows(pa.array([" " * 5_000]), 100)
+    *_, place, head, tail, text = byte_dedup.anchored_windows(pa.array([" " * 5_000]), 100)
     places = [(1, 0, start) for start in head.tolist()]
     repeated = byte_dedup.KnownStrings().repeats([b" " * 100] * len(head), (place - head).tolist(), places)
     first, last = byte_dedup.merged_spans(text[repeated], head[repeated], tail[repeated] + 100)
