@@ -143,6 +143,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     id, or before it in the same one.  Returns doc_id, n_bytes, kept (the remaining
     bytes, which may break a character) and n_spans (removed stretches).  Different texts
     under one id count as following each other; documents without an id come last.
+    Repeated rows are one document and are cut alike.  An empty table gives no rows.
     """
 
     def marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -141,6 +141,13 @@ def test_bytes_are_cut_from_periodic_texts_and_common_lines(spark):
     same([(r.doc_id, r.n_bytes, bytes(r.kept), r.n_spans) for r in got], without_repeated_bytes([(int(i), str(t)) for i, t in texts]))
 
 
+def test_repeated_rows_are_cut_alike_and_missing_ids_come_last(spark):
+    text = prose(60, 40)
+    rows = [(1, text), (1, text), (2, "x" + text), (2, "x" + text), (None, "y" + text), (None, None)]
+    got = byte_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    same([(r.doc_id, bytes(r.kept)) for r in got], [(1, text.encode())] * 2 + [(2, b"x")] * 2 + [(None, b"y"), (None, b"")])
+
+
 def test_a_periodic_text_is_one_repeat():
     *_, place, head, tail, text = byte_dedup.anchored_windows(pa.array([" " * 5_000]), 100)
     places = [(1, 0, start) for start in head.tolist()]
