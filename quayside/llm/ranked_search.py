@@ -93,7 +93,8 @@ class _Ball:
 
 def _ball(rows: _Rows, weights: np.ndarray) -> _Ball:
     """The tree over some rows; each ball is halved along the line between two of its far ends."""
-    values, n = rows.values * weights[rows.terms], len(rows.ids)
+    # Floats: squares of weighty words pass 64-bit integers.
+    values, n = rows.values * weights[rows.terms].astype(float), len(rows.ids)
     centre = np.bincount(rows.terms, values, len(weights)) / n
     norms = np.add.reduceat(values * values, rows.starts[:-1])
     squares = norms - 2 * rows.dot(centre, values) + centre @ centre

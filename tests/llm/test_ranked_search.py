@@ -61,6 +61,15 @@ def test_same_lists_as_scoring_everything(spark, monkeypatch, rows, leaf, tree,
     assert sorted(map(tuple, got.collect()), key=str) == by_hand(docs, items, 20)
 
 
+def test_weighty_words_keep_their_documents(spark):
+    """Words that few documents repeat often: the squares of their scores pass 64-bit integers."""
+    rng = np.random.default_rng(3)
+    docs = [(i, " ".join([f"t{i // 4}"] * (1 + i % 4 * 5) + [f"c{x}" for x in rng.integers(0, 50, 20)])) for i in range(2000)]
+    items = [(k, f"t{k * 7} c1 c2") for k in range(40)]
+    got = rank_documents(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"), 20)
+    assert sorted(map(tuple, got.collect()), key=str) == by_hand(docs, items, 20)
+
+
 def test_balls_leave_far_documents_out(rows):
     """A query for one of two unlike groups of documents never opens the other group's ball."""
     n, opened = 64, []
