@@ -6,7 +6,10 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.catalog import load_jobs
+from quayside.catalog.erp_core import LANDED_ORDERS_DDL
 from quayside.config.copy_plan import copy_tasks, plan_file_copies
 from quayside.jobs.schemas import unify_landed
 from quayside.operators.history import version_history
@@ -110,3 +113,19 @@ def test_copy_tasks_take_the_files_of_their_folders(spark):
         (1, "raw/a/1.csv", "base/out"), (1, "raw/a/x_?%.txt", "base/out"), (1, "raw/a/xy?%.txt", "base/out"),
         (2, "raw/a/b/2.csv", "base"), (2, "raw/a/b/c/3.csv", "base"), (3, "raw/a/x_?%.txt", "base/out"),
     ])
+
+
+@pytest.fixture()
+def landed_in_files(spark, scratch):
+    """A data folder whose landed orders are a folder of two files: order 1 in both batches, order 2 in the first."""
+    for order, batch, city in ((1, "2026-01-01-00-00-00", "A"), (2, "2026-01-01-00-00-00", "A"), (1, "2026-01-02-00-00-00", "B")):
+        row = spark.range(1).select(*[
+            F.lit({"order_id": order, "batch_exec_date": batch, "row_extract_dttm": batch, "ship_city": city}.get(f.name)).cast(f.dataType).alias(f.name)
+            for f in StructType.fromDDL(LANDED_ORDERS_DDL)])
+        row.write.mode("append").parquet(f"{scratch}/data/landed_orders.parquet")
+    return f"{scratch}/data"
+
+
+def test_batch_counts_of_landed_folder(spark, landed_in_files):
+    counts = load_jobs.batch_counts_streamed(spark, landed_in_files)
+    assert sorted(map(tuple, counts.collect())) == [("2026-01-01-00-00-00", 2, 2), ("2026-01-02-00-00-00", 1, 1)]
