@@ -129,3 +129,8 @@ def landed_in_files(spark, scratch):
 def test_batch_counts_of_landed_folder(spark, landed_in_files):
     counts = load_jobs.batch_counts_streamed(spark, landed_in_files)
     assert sorted(map(tuple, counts.collect())) == [("2026-01-01-00-00-00", 2, 2), ("2026-01-02-00-00-00", 1, 1)]
+
+
+def test_newest_orders_of_landed_folder(spark, landed_in_files):
+    newest = load_jobs.newest_orders_streamed(spark, landed_in_files)
+    assert sorted(map(tuple, newest.select("order_id", "ship_city").collect())) == [(1, "B"), (2, "A")]
