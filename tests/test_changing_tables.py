@@ -134,3 +134,8 @@ def test_batch_counts_of_landed_folder(spark, landed_in_files):
 def test_newest_orders_of_landed_folder(spark, landed_in_files):
     newest = load_jobs.newest_orders_streamed(spark, landed_in_files)
     assert sorted(map(tuple, newest.select("order_id", "ship_city").collect())) == [(1, "B"), (2, "A")]
+
+
+def test_order_versions_of_landed_folder(spark, landed_in_files):
+    versions = load_jobs.order_versions_streamed(spark, landed_in_files)
+    assert sorted(map(tuple, versions.select("order_id", "ship_city", "is_current").collect())) == [(1, "A", False), (1, "B", True), (2, "A", True)]
