@@ -71,6 +71,21 @@ def test_batches_of_changing_types_fit_one_target(spark, scratch):
     assert store.read("unified.s.clash").count() == 3 and not store.exists("unified.s.wide") and not store.exists("unified.s.odd")
 
 
+def test_ten_times_the_landed_tables_take_as_many_jobs(spark, scratch):
+    jobs = []
+    for tables in (3, 30):
+        store = TableStore(spark, f"{scratch}/{tables}")
+        rows = [("s", f"t{i}", "b1", i, [("a", "int", str(i)), (f"c{i % 3}", "date", "2026-01-02")]) for i in range(tables)]
+        start = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+        unify_landed(store, spark.createDataFrame(rows, FIELDS))
+        jobs.append(spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - start)
+        for i in range(tables):
+            target = store.read(f"unified.s.t{i}")
+            assert target.columns == ["landed_row_id", "landed_batch", "a", f"c{i % 3}"]
+        assert tuple(target.first())[:3] == (tables - 1, "b1", tables - 1)
+    assert jobs[1] < 1.5 * jobs[0]
+
+
 def skewed(spark, kind):
     x = F.rand(5)
     return spark.range(60_000).select({
