@@ -47,7 +47,7 @@ def repair_drift(lake: Lake, source_rows: DataFrame, now: datetime, extract_time
     does not hold it; all source rows of its ``row_id`` then replace the target's.  Target rows whose ``row_id`` is
     gone from the source go to an archive table first.  ``lookback_days`` is the look-back
     with which a load would have found every missed row that has a date.  Tables without
-    source rows are left out.  Targets without drift keep their files.
+    source rows are left out.  Targets without drift are not written.
     """
     store = lake.store
     store.publish("control.drift_tables", checked_tables(lake))
@@ -75,14 +75,14 @@ def repair_drift(lake: Lake, source_rows: DataFrame, now: datetime, extract_time
     store.publish("control.drift", per_id.select(*key, F.col("days").cast("long").alias("days"), "deleted").unionByName(gone))
     drift = store.read("control.drift")
 
-    touched = [r.part for r in drift.select("part").distinct().collect()]
-    if touched:
-        old = store.read_some(TARGETS, touched).withColumn("part", target_label())
+    if not drift.isEmpty():
+        touched = drift.select("part").distinct()
+        old = store.read(TARGETS).withColumn("part", target_label()).join(touched, "part", "left_semi")
         removed = old.join(drift.where("deleted"), key, "left_semi").drop("part")
         store.append(ARCHIVE, removed) if store.exists(ARCHIVE) else store.publish(ARCHIVE, removed)
         fresh = source.join(drift.where("NOT deleted"), key, "left_semi").select("part", *ROW).distinct().join(tables.select("part", *TARGET), "part")
         fresh = add_audit_columns(fresh, batch_id_from_datetime(now), extract_time or now)
-        store.replace_parts(TARGETS, old.join(drift, key, "left_anti").unionByName(fresh.select(*old.columns)), "part", touched)
+        store.replace_small_parts(TARGETS, old.join(drift, key, "left_anti").unionByName(fresh.select(*old.columns)), "part", touched)
 
     counts = drift.groupBy("part").agg(F.count_if(~F.col("deleted")).alias("missed_ids"), F.count_if("deleted").alias("deleted_ids"), F.min("days").alias("days"))
     sizes = store.read(TARGETS).groupBy(target_label().alias("part")).agg(F.count("*").alias("rows"))

@@ -127,6 +127,13 @@ def test_ten_times_the_tables_take_as_many_jobs(spark, scratch):
     assert jobs[1] < 1.5 * jobs[0]
 
 
+def test_repaired_targets_share_files(spark, scratch):
+    lake, rows = small_lake(spark, scratch, 60)
+    report = drift.repair_drift(lake, rows.withColumn("changed_at", F.lit(datetime(2025, 1, 1)).cast("timestamp_ntz")), datetime(2026, 1, 4))
+    assert report.where("missed_ids = 2 AND rows_in_target = 2").count() == 60
+    assert len(lake.store.parts(fleet.TARGETS)) == 60 and len(lake.store.read(fleet.TARGETS).inputFiles()) < 30
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_drift_is_found_and_repaired(spark, data_root, folder):
     data_dir = str(data_root / folder)
