@@ -116,6 +116,14 @@ def test_only_failed_tables_are_reloaded(spark, scratch):
     assert Counter(r.body for r in lake.store.read(fleet.TARGETS).where("target_table = 't1'").collect()) == {"new": 2}
 
 
+def test_reloaded_targets_share_files(spark, scratch):
+    lake, rows = small_lake(spark, scratch, 60)
+    assert fleet.retry_failed(lake, rows, datetime(2026, 1, 4)).count() == 30
+    targets = lake.store.read(fleet.TARGETS)
+    assert Counter(r.body for r in targets.collect()) == {"old": 30, "new": 60}
+    assert len(lake.store.parts(fleet.TARGETS)) == 60 and len(targets.inputFiles()) < 30
+
+
 def test_ten_times_the_tables_take_as_many_jobs(spark, scratch):
     jobs = []
     for tables in (3, 30):
