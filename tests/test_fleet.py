@@ -124,6 +124,14 @@ def test_reloaded_targets_share_files(spark, scratch):
     assert len(lake.store.parts(fleet.TARGETS)) == 60 and len(targets.inputFiles()) < 30
 
 
+def test_every_extract_lands_once_under_its_own_path(spark, scratch):
+    lake, rows = small_lake(spark, scratch, 60)
+    fleet.ingest_all_sources(lake, rows, datetime(2026, 1, 4))
+    landed = spark.read.parquet(f"{lake.landing.root}/shared/run=2026-01-04-00-00-00")
+    assert Counter((r.table, r.file_name, r.row_id) for r in landed.collect()) == {(f"t{i}", f"t{i}", k): 1 for i in range(60) for k in (1, 2)}
+    assert len(lake.store.read(fleet.STAGE).inputFiles()) < 30
+
+
 def test_ten_times_the_tables_take_as_many_jobs(spark, scratch):
     jobs = []
     for tables in (3, 30):
