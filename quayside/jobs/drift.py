@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.batch_ids import batch_id_from_datetime, parse_batch_id
-from quayside.jobs.fleet import ROW, TARGET, TARGETS, accepted_configs, target_label
+from quayside.jobs.fleet import ROW, TARGET, TARGETS, accepted_configs, stored_settings, target_label
 from quayside.jobs.lake import Lake
 from quayside.operators.audit import add_audit_columns
 from quayside.runlog.state import last_success_watermark
@@ -35,7 +35,7 @@ def checked_tables(lake: Lake) -> DataFrame:
     """Incremental tables with a valid config and a watermark: their names, source, target (``part``) and watermark (``since``)."""
     config = lake.config()
     marks = last_success_watermark(config, lake.log())
-    tables = accepted_configs(config).where("loads AND load_behavior = 'incr'").join(marks, ["source_name", "table_name"])
+    tables = accepted_configs(config, stored_settings(lake)).where("loads AND load_behavior = 'incr'").join(marks, ["source_name", "table_name"])
     tables = tables.withColumn("since", parse_batch_id("watermark")).where("since IS NOT NULL")
     return tables.withColumn("part", target_label()).select("table_name", "source_schema", "source_table", *TARGET, "part", "since")
 

@@ -13,6 +13,7 @@ from quayside.config.control import validate_configs
 from quayside.functions.batch_ids import BATCH_ID_PY_FORMAT
 from quayside.jobs import drift, fleet, onboarding
 from quayside.jobs.lake import Lake
+from quayside.sinks.tables import TableStore
 
 ROWS = "source_name string, schema_name string, table_name string, row_id long, changed_at timestamp_ntz, body string"
 TARGET_ROWS = "source_name string, target_schema string, target_table string, row_id long, changed_at timestamp_ntz, body string, row_extract_dttm string, batch_exec_date string"
@@ -150,6 +151,23 @@ def test_repaired_targets_share_files(spark, scratch):
     assert len(lake.store.parts(fleet.TARGETS)) == 60 and len(lake.store.read(fleet.TARGETS).inputFiles()) < 30
 
 
+def test_plans_read_config_texts_once(spark, data_root, monkeypatch):
+    data_dir, texts = str(data_root / "sf0.001"), []
+    lake = erp_lake(spark, data_dir, "settings-test", with_orders_target=False)
+    fleet.store_targets(lake, table(spark, data_dir, "target_rows"))
+    publish = TableStore.publish
+
+    def noted(store, name, df, **options):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        texts.extend(name for line in plan.splitlines() if "FileScan" in line and "config#" in line)
+        return publish(store, name, df, **options)
+
+    monkeypatch.setattr(TableStore, "publish", noted)
+    fleet.plan_run(lake, table(spark, data_dir, "source_rows"), RUN_NOW, retry=True)
+    lake.store.publish("control.drift_tables", drift.checked_tables(lake))
+    assert texts == [fleet.SETTINGS, fleet.SETTINGS]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_drift_is_found_and_repaired(spark, data_root, folder):
     data_dir = str(data_root / folder)
